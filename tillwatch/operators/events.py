@@ -20,14 +20,17 @@ POSITION = ["topic", "partition", "offset"]
 
 
 def ingest_transaction_feed(feed: DataFrame) -> DataFrame:
-    """One row per feed record with its status and, when OK, the typed event fields."""
+    """One row per feed record with its status and, when OK, the typed event fields.
+
+    The raw ``value`` is kept so rejected records can be quarantined as landed.
+    """
     env = je.parse_envelope(F.col("value"), je.TRANSACTION_EVENT_FIELDS)
-    parsed = feed.select("topic", "partition", "offset", "timestamp", env.alias("_env"))
+    parsed = feed.select("topic", "partition", "offset", "timestamp", "value", env.alias("_env"))
     st = je.status(F.col("_env"), TRANSACTION_CREATED, require_transaction_id=True)
     ok = F.col("status") == F.lit(je.OK)
     e = F.col("_env")
     return parsed.withColumn("status", st).select(
-        "topic", "partition", "offset", "timestamp", "status",
+        "topic", "partition", "offset", "timestamp", "value", "status",
         F.when(ok, je.scalar_text(e["id"])).alias("event_id"),
         F.when(ok, je.string_value(e["transactionId"])).alias("transaction_id"),
         F.when(ok, je.scalar_text(e["accountId"])).alias("account_id"),
@@ -39,12 +42,12 @@ def ingest_transaction_feed(feed: DataFrame) -> DataFrame:
 def ingest_user_feed(feed: DataFrame) -> DataFrame:
     """One row per user feed record with its status and, when OK, the typed event fields."""
     env = je.parse_envelope(F.col("value"), je.USER_EVENT_FIELDS)
-    parsed = feed.select("topic", "partition", "offset", "timestamp", env.alias("_env"))
+    parsed = feed.select("topic", "partition", "offset", "timestamp", "value", env.alias("_env"))
     st = je.status(F.col("_env"), USER_CREATED, require_transaction_id=False)
     ok = F.col("status") == F.lit(je.OK)
     e = F.col("_env")
     return parsed.withColumn("status", st).select(
-        "topic", "partition", "offset", "timestamp", "status",
+        "topic", "partition", "offset", "timestamp", "value", "status",
         F.when(ok, je.scalar_text(e["id"])).alias("event_id"),
         F.when(ok, je.scalar_text(e["email"])).alias("email"),
         F.when(ok, je.scalar_text(e["ipAddress"])).alias("ip_address"),

@@ -7,9 +7,9 @@ registered as views named like the Parquet files.
 
 # Decoded TransactionCreatedEvent rows of the transaction feed.
 DECODED_TRANSACTION_EVENTS_CTE = """
-tx_json AS (SELECT "partition", "offset", "timestamp", try(json(value)) AS j FROM transaction_feed),
+tx_json AS (SELECT topic, "partition", "offset", "timestamp", try(json(value)) AS j FROM transaction_feed),
 tx_events AS (
-  SELECT "partition", "offset", "timestamp", j->>'id' AS event_id, j->>'transactionId' AS transaction_id,
+  SELECT topic, "partition", "offset", "timestamp", j->>'id' AS event_id, j->>'transactionId' AS transaction_id,
          j->>'accountId' AS account_id, j->>'userId' AS user_id,
          CAST(j->>'created_at' AS BIGINT) AS created_ms
   FROM tx_json
@@ -21,9 +21,9 @@ tx_events AS (
 
 # Decoded UserCreatedEvent rows of the user feed.
 DECODED_USER_EVENTS_CTE = """
-us_json AS (SELECT "partition", "offset", "timestamp", try(json(value)) AS j FROM user_feed),
+us_json AS (SELECT topic, "partition", "offset", "timestamp", try(json(value)) AS j FROM user_feed),
 us_events AS (
-  SELECT "partition", "offset", "timestamp", j->>'id' AS event_id, j->>'email' AS email,
+  SELECT topic, "partition", "offset", "timestamp", j->>'id' AS event_id, j->>'email' AS email,
          j->>'ipAddress' AS ip_address, CAST(j->>'created_at' AS BIGINT) AS created_ms
   FROM us_json
   WHERE json_type(j) = 'OBJECT' AND json_type(j->'event') = 'VARCHAR'
