@@ -64,3 +64,23 @@ def purge_orphan_accounts(spark: SparkSession, data_dir: str, out_dir: str | Non
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.ledger_reconciliation(read_table(spark, data_dir, "accounts"),
                                           read_table(spark, data_dir, "posted_transactions"))
+
+
+def account_provisioning_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             accounts_path: str | None = None) -> DataFrame:
+    """Open a zero-balance account for every known user named by a signup event who has none.
+
+    Writes the opened accounts and a new ``accounts`` snapshot merged by
+    user_id; a rerun against that snapshot opens nothing. Returns the opened
+    accounts read back.
+    """
+    out_dir = out_dir or new_run_dir(spark, "account_provisioning_job")
+    accounts = spark.read.parquet(accounts_path) if accounts_path else read_table(spark, data_dir, "accounts")
+    opened = entities.provision_accounts(
+        events.decode_user_events(read_table(spark, data_dir, "user_feed")),
+        read_table(spark, data_dir, "app_users"), accounts)
+    opened.write.mode("errorifexists").parquet(f"{out_dir}/opened")
+    written = spark.read.parquet(f"{out_dir}/opened")
+    entities.merge_accounts(accounts, written).write.mode("errorifexists") \
+        .parquet(f"{out_dir}/accounts.parquet")
+    return written.select("user_id", "account_id", "balance")

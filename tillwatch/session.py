@@ -80,3 +80,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def table_path(sf_dir: str, name: str) -> str:
     return os.path.join(sf_dir, f"{name}.parquet")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per Spark context.
+
+    The few operators that run Python on executors (the ledger fold and the
+    streaming state function) pickle functions of this package by reference.
+    When the package is not installed on the executors, a zip of it is added
+    with ``addPyFile``, the same mechanism as ``spark-submit --py-files``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_tillwatch_shipped", False):
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    zip_dir = tempfile.mkdtemp(prefix="tillwatch-pyfiles-")
+    zip_path = os.path.join(zip_dir, "tillwatch.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(zip_path)
+    sc._tillwatch_shipped = True
