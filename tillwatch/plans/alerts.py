@@ -120,3 +120,19 @@ def sliding_distinct_sets(spark: SparkSession, data_dir: str, size_ms: int = 300
     sets = sliding_sets(rows, "user_id", "t_ms", [f], bucket_ms=cfg.bucket_ms(size_ms))
     return sets.select("user_id", "window_end_ms", F.col("w_id").alias("ids"),
                        F.col("w_origin_country").alias("countries"))
+
+
+def processing_time_alerts(spark: SparkSession, data_dir: str, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """The windowed rules on consumption time instead of event time.
+
+    Each record is timed by when a consumer keeping up with the topic reads it:
+    its broker append time. A backlog delivered late is then judged by arrival
+    (bursts of redelivered or delayed events look like velocity), which is what
+    a wall-clock consumer sees. In a live stream the same choice is the
+    micro-batch's processing time.
+    """
+    tx = decoded_transaction_events(spark, data_dir).withColumn("created_ms", F.unix_millis("timestamp"))
+    debits = enrich.debits_by_user(enrich.enrich_transaction_events(tx, stored(spark, data_dir)))
+    us = decoded_user_events(spark, data_dir).withColumn("created_ms", F.unix_millis("timestamp"))
+    return rules.union_alerts(rules.debit_window_alerts(debits, cfg),
+                              rules.signup_alerts(enrich.signups_by_ip(us), cfg))

@@ -145,3 +145,15 @@ ORPHAN_TRANSACTION_EVENTS = "WITH " + DECODED_TRANSACTION_EVENTS_CTE + """
 SELECT DISTINCT e.event_id, e.transaction_id, e.user_id, make_timestamp(e.created_ms * 1000) AS event_time
 FROM tx_events e WHERE NOT EXISTS (SELECT 1 FROM posted_transactions p WHERE p.id = e.transaction_id)
 """
+
+PROCESSING_TIME_ALERTS = ("WITH " + DECODED_TRANSACTION_EVENTS_CTE.replace(
+    "CAST(j->>'created_at' AS BIGINT) AS created_ms", "epoch_us(\"timestamp\") // 1000 AS created_ms")
+    + "," + STORED_CTE + """,
+debits AS (
+  SELECT s.user_id AS key, e.transaction_id, e.created_ms AS t_ms, s.amount, s.origin_country
+  FROM tx_events e JOIN stored s ON s.id = e.transaction_id
+  WHERE s.type = 'DEBIT' AND s.user_id IS NOT NULL),
+""" + DECODED_USER_EVENTS_CTE.replace("CAST(j->>'created_at' AS BIGINT) AS created_ms",
+                                      "epoch_us(\"timestamp\") // 1000 AS created_ms") + """,
+signups AS (SELECT ip_address AS key, created_ms AS t_ms, email FROM us_events WHERE ip_address IS NOT NULL)
+""" + velocity() + " UNION ALL " + geo() + " UNION ALL " + signup())

@@ -94,3 +94,11 @@ ingest AS ({FEED_INGEST_TRANSACTIONS})
 SELECT i.* FROM ingest i LEFT JOIN saved s USING ("partition")
 WHERE s.from_offset IS NULL OR i."offset" >= s.from_offset
 """
+
+FEED_STREAM_INGEST = "WITH " + DECODED_TRANSACTION_EVENTS_CTE + "," + DECODED_USER_EVENTS_CTE + """
+SELECT topic, "partition", "offset", 'OK' AS status, event_id, transaction_id, account_id, user_id,
+       NULL::VARCHAR AS email, NULL::VARCHAR AS ip_address, created_ms FROM tx_events
+UNION ALL
+SELECT topic, "partition", "offset", 'OK' AS status, event_id, NULL::VARCHAR, NULL::VARCHAR, NULL::VARCHAR,
+       email, ip_address, created_ms FROM us_events
+"""
