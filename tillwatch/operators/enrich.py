@@ -21,6 +21,11 @@ def stored_transactions(posted: DataFrame, countries: DataFrame) -> DataFrame:
     return with_country_names(cols, countries, "origin_country")
 
 
+def stored_debits(posted: DataFrame, countries: DataFrame) -> DataFrame:
+    """Stored debits with a user only (``type = 1`` and the null check reach the Parquet scan)."""
+    return stored_transactions(posted.where((F.col("type") == 1) & F.col("user_id").isNotNull()), countries)
+
+
 def enrich_transaction_events(events: DataFrame, stored: DataFrame) -> DataFrame:
     """Replace each decoded event by its stored transaction; misses are dropped.
 

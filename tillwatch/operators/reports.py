@@ -26,15 +26,18 @@ def daily_summary(alerts: DataFrame) -> DataFrame:
 
 
 def top_alerted_users(alerts: DataFrame, n: int = 100) -> DataFrame:
-    """Users ranked by distinct transactions cited as evidence, then alerts, then id; the first n."""
-    per_user = alerts.where(F.col("user_id").isNotNull())
-    counts = per_user.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("alerts"), F.sort_array(F.collect_set("reason")).alias("reasons"))
-    cited = (per_user.select("user_id", F.explode("related_transactions").alias("tid"))
-             .groupBy("user_id").agg(F.countDistinct("tid").alias("alerted_transactions")))
-    joined = counts.join(cited, "user_id", "left").select(
-        "user_id", F.coalesce(F.col("alerted_transactions"), F.lit(0)).cast("long").alias("alerted_transactions"),
-        "alerts", "reasons")
+    """Users ranked by distinct transactions cited as evidence, then alerts, then id; the first n.
+
+    One pass: each alert row is exploded into its cited ids with their
+    positions, so a row is counted once (position 0, or no ids at all) and the
+    ids are counted distinct in the same aggregation.
+    """
+    per_user = alerts.where(F.col("user_id").isNotNull()).select(
+        "user_id", "reason", F.posexplode_outer("related_transactions").alias("pos", "tid"))
+    joined = per_user.groupBy("user_id").agg(
+        F.countDistinct("tid").alias("alerted_transactions"),
+        F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("alerts"),
+        F.sort_array(F.collect_set("reason")).alias("reasons"))
     order = [F.desc("alerted_transactions"), F.desc("alerts"), F.asc("user_id")]
     top = joined.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),

@@ -32,8 +32,15 @@ def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
                                             stored(spark, data_dir))
 
 
+def stored_debits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich.stored_debits(read_table(spark, data_dir, "posted_transactions"),
+                                read_table(spark, data_dir, "countries"))
+
+
 def feed_debits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.debits_by_user(enriched_events(spark, data_dir))
+    """Enriched debit events; only stored debits enter the join, filtered at the scan."""
+    return enrich.debits_by_user(enrich.enrich_transaction_events(decoded_transaction_events(spark, data_dir),
+                                                                  stored_debits(spark, data_dir)))
 
 
 def feed_signups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +111,7 @@ def feed_alerts(spark: SparkSession, data_dir: str, cfg: RuleConfig = DEFAULT_RU
 
 def fraud_alerts(spark: SparkSession, data_dir: str, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """The four rules over stored history: debit rules on stored transactions, signup rule on the feed."""
-    debits = enrich.debits_from_stored(stored(spark, data_dir))
+    debits = enrich.debits_from_stored(stored_debits(spark, data_dir))
     return rules.union_alerts(rules.high_value_alerts(debits, cfg),
                               rules.debit_window_alerts(debits, cfg),
                               rules.signup_alerts(feed_signups(spark, data_dir), cfg))
@@ -132,7 +139,7 @@ def processing_time_alerts(spark: SparkSession, data_dir: str, cfg: RuleConfig =
     micro-batch's processing time.
     """
     tx = decoded_transaction_events(spark, data_dir).withColumn("created_ms", F.unix_millis("timestamp"))
-    debits = enrich.debits_by_user(enrich.enrich_transaction_events(tx, stored(spark, data_dir)))
+    debits = enrich.debits_by_user(enrich.enrich_transaction_events(tx, stored_debits(spark, data_dir)))
     us = decoded_user_events(spark, data_dir).withColumn("created_ms", F.unix_millis("timestamp"))
     return rules.union_alerts(rules.debit_window_alerts(debits, cfg),
                               rules.signup_alerts(enrich.signups_by_ip(us), cfg))
