@@ -75,7 +75,7 @@ def sliding_sets(rows: DataFrame, key: str, time_ms: str, frames: Sequence[Frame
     placed = base.select("*", F.explode(F.when(in_overlap, F.array(own, context))
                                         .otherwise(F.array(own))).alias("_p"))
     placed = placed.select("_k", "_t", *mcol.values(), F.col("_p.b").alias("_b"),
-                           F.col("_p.a").alias("_a"))
+                           F.col("_p.a").alias("_a"), F.lit(1).alias("_real"))
 
     if windows == "all":
         size = frames[0].size_ms
@@ -83,7 +83,8 @@ def sliding_sets(rows: DataFrame, key: str, time_ms: str, frames: Sequence[Frame
         markers = base.select(
             "_k", follow_t.alias("_t"), *[F.lit(None).cast(base.schema[c].dataType).alias(c)
                                           for c in mcol.values()],
-            _floor_div(follow_t, bucket_ms).alias("_b"), F.lit(True).alias("_a"))
+            _floor_div(follow_t, bucket_ms).alias("_b"), F.lit(True).alias("_a"),
+            F.lit(None).cast("int").alias("_real"))
         placed = placed.unionByName(markers)
 
     order = Window.partitionBy("_k", "_b").orderBy("_t")
@@ -111,12 +112,16 @@ def sliding_sets(rows: DataFrame, key: str, time_ms: str, frames: Sequence[Frame
         for m in f.members:
             out_cols.append(F.sort_array(F.collect_set(F.col(mcol[m])).over(frame))
                             .alias(f"{f.name}_{m}"))
-    windowed = placed.select("_k", "_b", "_t", "_a", *out_cols).where("_a")
+    anchor = F.col("_a")
+    if windows == "all":
+        # A following window that holds no rows does not exist; drop its anchor.
+        anchor = anchor & (F.count("_real").over(order.rangeBetween(-max_size, 0)) > 0)
+    windowed = placed.select("_k", "_b", "_t", anchor.alias("_a"), *out_cols).where("_a")
     # Rows that share a millisecond share one window; keep one per (key, end).
     # (_k, _b) is the window partitioning, so this needs no further exchange.
     deduped = windowed.dropDuplicates(["_k", "_b", "_t"])
     return deduped.select(F.col("_k").alias(key), F.col("_t").alias("window_end_ms"),
-                          *[c for c in deduped.columns if c not in ("_k", "_b", "_t", "_a")])
+                          *[c for c in deduped.columns if c not in ("_k", "_b", "_t", "_a", "_real")])
 
 
 def _all(conds):
