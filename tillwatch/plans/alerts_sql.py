@@ -1,4 +1,4 @@
-"""Reference SQL for the alert queries, for DuckDB over the tables as views.
+"""Expected-result SQL for the alert queries, for DuckDB over the tables as views.
 
 These state the same results by a different method (a range self-join per
 window instead of a sliding frame) and serve as test oracles. The tables are

@@ -1,4 +1,4 @@
-"""Reference SQL for the entity queries, for DuckDB over the tables as views."""
+"""Expected-result SQL for the entity queries, for DuckDB over the tables as views."""
 
 from tillwatch.plans.alerts_sql import DECODED_USER_EVENTS_CTE
 

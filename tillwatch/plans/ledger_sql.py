@@ -1,4 +1,4 @@
-"""Reference SQL for the ledger queries: a recursive CTE walks each user's requests in order."""
+"""Expected-result SQL for the ledger queries: a recursive CTE walks each user's requests in order."""
 
 _VALID = "coalesce(o.type IN ('DEBIT', 'CREDIT') AND o.amount IS NOT NULL AND NOT isnan(o.amount), false)"
 

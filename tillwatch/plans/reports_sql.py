@@ -1,4 +1,4 @@
-"""Reference SQL for the alert reports, for DuckDB over the tables as views."""
+"""Expected-result SQL for the alert reports, for DuckDB over the tables as views."""
 
 from tillwatch.plans import alerts_sql as a
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the signup queries, for DuckDB over the tables as views."""
+"""Expected-result SQL for the signup queries, for DuckDB over the tables as views."""
 
 from tillwatch.config import CLIENT_IP_HEADERS
 
