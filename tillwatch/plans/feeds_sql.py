@@ -87,14 +87,6 @@ SELECT topic, make_timestamp(((epoch_us("timestamp") // 1000) // 3600000) * 3600
 FROM pos GROUP BY ALL
 """
 
-FEED_REPLAY_SINCE_OFFSETS = f"""
-WITH saved AS (SELECT "partition", floor((min("offset") + max("offset")) / 2)::BIGINT AS from_offset
-               FROM transaction_feed GROUP BY "partition"),
-ingest AS ({FEED_INGEST_TRANSACTIONS})
-SELECT i.* FROM ingest i LEFT JOIN saved s USING ("partition")
-WHERE s.from_offset IS NULL OR i."offset" >= s.from_offset
-"""
-
 FEED_STREAM_INGEST = "WITH " + DECODED_TRANSACTION_EVENTS_CTE + "," + DECODED_USER_EVENTS_CTE + """
 SELECT topic, "partition", "offset", 'OK' AS status, event_id, transaction_id, account_id, user_id,
        NULL::VARCHAR AS email, NULL::VARCHAR AS ip_address, created_ms FROM tx_events
