@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tillwatch.config import TRANSACTION_CREATED, USER_CREATED
 from tillwatch.functions import json_events as je
@@ -138,6 +138,33 @@ def since_offsets(feed: DataFrame, offsets: Mapping[int, int]) -> DataFrame:
     return feed.where(reduce(lambda a, b: a | b, parts, unknown))
 
 
+def late_by_delivery_hour(transaction_feed: DataFrame, user_feed: DataFrame, grace_ms: int = 0,
+                          trigger_ms: int = 3_600_000) -> DataFrame:
+    """Per topic and delivery period, the events a watermarked stream would drop as late.
+
+    The stream is taken to run one micro-batch per ``trigger_ms`` of broker
+    append time. Its watermark in a period is the newest event time the topic
+    delivered in earlier periods, minus ``grace_ms``; an event at or before it
+    is late. Each landed position counts once. Two passes over the events: one
+    for the newest event time per period (combined map-side), one to count
+    against the marks, which hold one row per topic and period.
+    """
+    ev = decoded_events(transaction_feed, user_feed).dropDuplicates(POSITION)
+    period = F.floor(F.unix_millis("timestamp") / F.lit(trigger_ms)) * F.lit(trigger_ms)
+    ev = ev.select("topic", period.cast("long").alias("period_ms"), "created_ms")
+    newest = ev.groupBy("topic", "period_ms").agg(F.max("created_ms").alias("_newest"))
+    earlier = Window.partitionBy("topic").orderBy("period_ms").rowsBetween(Window.unboundedPreceding, -1)
+    marks = newest.select("topic", "period_ms",
+                          (F.max("_newest").over(earlier) - F.lit(grace_ms)).alias("watermark_ms"))
+    late = F.col("created_ms") <= F.col("watermark_ms")
+    return ev.join(marks, ["topic", "period_ms"]).groupBy("topic", "period_ms", "watermark_ms").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(late, 1)).alias("late_events"),
+        F.max(F.when(late, F.col("watermark_ms") - F.col("created_ms"))).alias("max_behind_ms"),
+    ).select("topic", F.timestamp_millis("period_ms").alias("hour"), "events", "late_events",
+             F.timestamp_millis("watermark_ms").alias("watermark"), "max_behind_ms")
+
+
 def end_offsets(feed: DataFrame) -> DataFrame:
     """The position following the last record of each partition."""
     return feed.groupBy("partition").agg((F.max("offset") + 1).alias("offset"))

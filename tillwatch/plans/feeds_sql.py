@@ -87,6 +87,20 @@ SELECT topic, make_timestamp(((epoch_us("timestamp") // 1000) // 3600000) * 3600
 FROM pos GROUP BY ALL
 """
 
+FEED_LATE_BY_HOUR = _BOTH_DECODED + """,
+pos AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", created_ms FROM ev),
+h AS (SELECT topic, ((epoch_us("timestamp") // 1000) // 3600000) * 3600000 AS hour_ms, created_ms FROM pos),
+marks AS (SELECT topic, hour_ms,
+                 max(max(created_ms)) OVER (PARTITION BY topic ORDER BY hour_ms
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+          FROM h GROUP BY topic, hour_ms)
+SELECT h.topic, make_timestamp(h.hour_ms * 1000) AS hour, count(*) AS events,
+       count(*) FILTER (WHERE h.created_ms <= m.wm) AS late_events,
+       make_timestamp(m.wm * 1000) AS watermark,
+       max(m.wm - h.created_ms) FILTER (WHERE h.created_ms <= m.wm) AS max_behind_ms
+FROM h JOIN marks m USING (topic, hour_ms) GROUP BY h.topic, h.hour_ms, m.wm
+"""
+
 FEED_STREAM_INGEST = "WITH " + DECODED_TRANSACTION_EVENTS_CTE + "," + DECODED_USER_EVENTS_CTE + """
 SELECT topic, "partition", "offset", 'OK' AS status, event_id, transaction_id, account_id, user_id,
        NULL::VARCHAR AS email, NULL::VARCHAR AS ip_address, created_ms FROM tx_events
