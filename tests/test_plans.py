@@ -43,3 +43,10 @@ def test_ledger_shuffles_requests_once_by_user(spark, sf001):
     plan = ledger.apply_ledger(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Exchange hashpartitioning\(user_id", plan)) == 1
     assert "MapInPandas" in plan
+
+
+@pytest.mark.parametrize("query,table", [(alerts.feed_alerts, "transaction_feed"),
+                                         (alerts.fraud_alerts, "posted_transactions")])
+def test_all_debit_rules_read_the_debits_once(spark, sf001, query, table):
+    plan = plan_of(query(spark, sf001)).split("== Initial Plan ==")[-1]
+    assert len(scans(plan, table)) == 1

@@ -141,3 +141,39 @@ def test_hot_key_spreads_over_buckets(spark):
     assert out.count() == 3000 - 4
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
+
+
+def alert_rows(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_one_pass_debit_rules_equal_the_separate_rules(spark):
+    cfg = RuleConfig(min_bucket_ms=1, bucket_factor=2)
+    rows = [
+        # A lone high-value debit in a group that no windowed rule can fire on.
+        ("lone", "h1", 10, 250000.0, "X"),
+        # Ties at one millisecond, a re-delivered high-value debit, NaN and the exact threshold.
+        ("u", "a1", 0, 300000.0, "X"), ("u", "a1", 0, 300000.0, "X"), ("u", "a2", 0, 1.0, "Y"),
+        ("u", "a3", 5, float("nan"), "X"), ("u", "a4", 6, 200000.0, "X"),
+        # High-value debits right at a bucket edge, where rows are also copied into the next bucket.
+        ("u", "b1", 3_599_999, 900000.0, "Z"), ("u", "b2", 3_600_000, 900000.0, "X"),
+        ("u", "b3", 3_600_001, 1.0, "Y"), ("u", "b4", 3_600_002, 2.0, "X"), ("u", "b5", 3_600_003, 3.0, "W"),
+        (None, "n1", 7, 500000.0, "X"),
+    ]
+    d = debits(spark, rows)
+    one_pass = rules.debit_alerts(d, cfg)
+    separate = rules.union_alerts(rules.high_value_alerts(d, cfg), rules.debit_window_alerts(d, cfg))
+    assert alert_rows(one_pass) == alert_rows(separate)
+    assert one_pass.where(F.col("reason") == "HIGH_TRANSACTION_VALUE").count() == 5
+
+
+@settings(max_examples=12, deadline=None)
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from([f"t{i}" for i in range(12)]),
+                               st.integers(0, 200_000), st.sampled_from([1.0, 250000.0, float("nan"), 200000.0]),
+                               st.sampled_from(["X", "Y", None])), max_size=30),
+       bucket=st.integers(1_800_001, 3_000_000))
+def test_one_pass_debit_rules_match_separate_rules_on_random_rows(spark, rows, bucket):
+    cfg = RuleConfig(min_bucket_ms=bucket, bucket_factor=1)
+    d = debits(spark, rows).repartition(3)
+    assert alert_rows(rules.debit_alerts(d, cfg)) == alert_rows(
+        rules.union_alerts(rules.high_value_alerts(d, cfg), rules.debit_window_alerts(d, cfg)))

@@ -82,15 +82,25 @@ def geo_velocity_alerts(debits: DataFrame, cfg: RuleConfig = DEFAULT_RULES,
                                       locations=F.col("geo_origin_country")))
 
 
-def debit_window_alerts(debits: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def debit_window_alerts(debits: DataFrame, cfg: RuleConfig = DEFAULT_RULES,
+                        with_high_value: bool = False) -> DataFrame:
     """Velocity and geographic alerts on trailing windows in one pass.
 
     Both frames share one bucketing, so the debits are exchanged and sorted
-    once; each anchor yields zero, one or two alerts through one ``explode``.
+    once; each anchor yields its alerts through one ``explode``. With
+    ``with_high_value`` the high-value rule runs in the same pass: each debit
+    above the threshold is listed at its own millisecond and becomes one alert
+    per row, so a re-delivered debit repeats its alert as in
+    ``high_value_alerts`` and the debits are read only once for all three rules.
     """
     vel, geo = _velocity_frame(cfg), _geo_frame(cfg)
     bucket = cfg.bucket_ms(max(vel.size_ms, geo.size_ms))
-    sets = sliding_sets(debits, "key", "t_ms", [vel, geo], bucket_ms=bucket)
+    instant = ()
+    if with_high_value:
+        big = (F.col("amount") > F.lit(cfg.high_value_threshold)) & ~F.isnan("amount")
+        debits = debits.withColumn("high_value", F.when(big, F.col("transaction_id")))
+        instant = ("high_value",)
+    sets = sliding_sets(debits, "key", "t_ms", [vel, geo], bucket_ms=bucket, instant=instant)
     end = F.col("window_end_ms")
     key = F.col("key")
 
@@ -103,11 +113,19 @@ def debit_window_alerts(debits: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> D
     geo_alert = F.when(F.size("geo_origin_country") >= cfg.geo_min_countries,
                        alert(GEO_VELOCITY, geo.size_ms, F.col("geo_transaction_id"),
                              F.col("geo_origin_country")))
-    alerts = sets.select(F.explode(F.filter(F.array(vel_alert, geo_alert), lambda a: a.isNotNull()))
-                         .alias("a"))
+    found = F.filter(F.array(vel_alert, geo_alert), lambda a: a.isNotNull())
+    if with_high_value:
+        found = F.concat(found, F.transform(F.col("at_high_value"),
+                                            lambda t: alert(HIGH_VALUE, 0, F.array(t), empty_strings())))
+    alerts = sets.select(F.explode(found).alias("a"))
     return alerts.select(*[F.col(f"a.{c}").alias(c) for c in ALERT_COLUMNS])
 
 
+def debit_alerts(debits: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """The three debit rules (high value, velocity, geographic) over one read of the debits."""
+    return debit_window_alerts(debits, cfg, with_high_value=True)
+
+
 def signup_alerts(signups: DataFrame, cfg: RuleConfig = DEFAULT_RULES,
                   windows: str = "trailing") -> DataFrame:
     """Client IPs with at least ``signup_threshold`` distinct emails within a day.

@@ -19,7 +19,9 @@ Before the sliding frame runs, whole ``(key, bucket)`` groups that cannot
 reach a threshold are dropped with cheap necessary conditions (row count and
 min != max per member), computed over the same partitioning and order, so
 they add neither a shuffle nor a sort. Frames that share the bucketing (the
-velocity and geographic rules) are evaluated over one exchange and one sort.
+velocity and geographic rules) are evaluated over one exchange and one sort,
+and per-row values listed at their own millisecond (``instant`` columns, used
+by the high-value rule) ride along, so all debit rules read the debits once.
 """
 
 from __future__ import annotations
@@ -46,13 +48,18 @@ def _floor_div(col, n: int):
 
 
 def sliding_sets(rows: DataFrame, key: str, time_ms: str, frames: Sequence[Frame], *,
-                 bucket_ms: int, windows: str = "trailing") -> DataFrame:
+                 bucket_ms: int, windows: str = "trailing", instant: Sequence[str] = ()) -> DataFrame:
     """Distinct member sets per ``(key, window end)`` for each frame.
 
     ``rows`` holds ``key``, ``time_ms`` (epoch milliseconds, bigint) and the
     member columns. Rows with a null key or time are ignored, as are null
     members. Returns ``key``, ``window_end_ms`` and one sorted array column
     ``<frame>_<member>`` per frame and member.
+
+    Each ``instant`` column is listed per row time instead: ``at_<column>``
+    holds its non-null values on the key's rows at exactly that millisecond,
+    repeats included. A row with a non-null instant value is never pruned, so
+    a stateless per-row rule rides along the same exchange and sort.
     """
     if windows not in ("trailing", "all"):
         raise ValueError("windows must be 'trailing' or 'all'")
@@ -63,10 +70,11 @@ def sliding_sets(rows: DataFrame, key: str, time_ms: str, frames: Sequence[Frame
         raise ValueError("bucket_ms must exceed the largest window size")
     members = sorted({m for f in frames for m in f.members})
     mcol = {m: f"_m{i}" for i, m in enumerate(members)}
+    icol = {m: f"_i{i}" for i, m in enumerate(instant)}
 
     base = rows.where(F.col(key).isNotNull() & F.col(time_ms).isNotNull()).select(
         F.col(key).alias("_k"), F.col(time_ms).cast("long").alias("_t"),
-        *[F.col(m).alias(mcol[m]) for m in members])
+        *[F.col(m).alias(mcol[m]) for m in members], *[F.col(m).alias(icol[m]) for m in instant])
 
     bucket = _floor_div(F.col("_t"), bucket_ms)
     own = F.struct(bucket.alias("b"), F.lit(True).alias("a"))
@@ -74,15 +82,17 @@ def sliding_sets(rows: DataFrame, key: str, time_ms: str, frames: Sequence[Frame
     in_overlap = F.col("_t") >= (bucket + 1) * F.lit(bucket_ms) - F.lit(max_size)
     placed = base.select("*", F.explode(F.when(in_overlap, F.array(own, context))
                                         .otherwise(F.array(own))).alias("_p"))
-    placed = placed.select("_k", "_t", *mcol.values(), F.col("_p.b").alias("_b"),
-                           F.col("_p.a").alias("_a"), F.lit(1).alias("_real"))
+    # A context copy belongs to the next bucket's windows only; its instant values stay with its own row.
+    placed = placed.select("_k", "_t", *mcol.values(), *[F.when(F.col("_p.a"), F.col(c)).alias(c)
+                                                          for c in icol.values()],
+                           F.col("_p.b").alias("_b"), F.col("_p.a").alias("_a"), F.lit(1).alias("_real"))
 
     if windows == "all":
         size = frames[0].size_ms
         follow_t = F.col("_t") + F.lit(size + 1)
         markers = base.select(
             "_k", follow_t.alias("_t"), *[F.lit(None).cast(base.schema[c].dataType).alias(c)
-                                          for c in mcol.values()],
+                                          for c in (*mcol.values(), *icol.values())],
             _floor_div(follow_t, bucket_ms).alias("_b"), F.lit(True).alias("_a"),
             F.lit(None).cast("int").alias("_real"))
         placed = placed.unionByName(markers)
@@ -104,6 +114,7 @@ def sliding_sets(rows: DataFrame, key: str, time_ms: str, frames: Sequence[Frame
             parts.append(cond)
         conditions.append(_all(parts))
     if conditions:
+        conditions += [F.col(c).isNotNull() for c in icol.values()]
         placed = placed.withColumn("_keep", _any(conditions)).where("_keep").drop("_keep")
 
     out_cols = []
@@ -112,6 +123,9 @@ def sliding_sets(rows: DataFrame, key: str, time_ms: str, frames: Sequence[Frame
         for m in f.members:
             out_cols.append(F.sort_array(F.collect_set(F.col(mcol[m])).over(frame))
                             .alias(f"{f.name}_{m}"))
+    same_instant = order.rangeBetween(0, 0)
+    for m in instant:
+        out_cols.append(F.collect_list(F.col(icol[m])).over(same_instant).alias(f"at_{m}"))
     anchor = F.col("_a")
     if windows == "all":
         # A following window that holds no rows does not exist; drop its anchor.

@@ -103,17 +103,14 @@ def signup_alerts_all_windows(spark: SparkSession, data_dir: str,
 
 def feed_alerts(spark: SparkSession, data_dir: str, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """All four rules over the feeds: enriched debits and decoded signups, trailing windows."""
-    debits = feed_debits(spark, data_dir)
-    return rules.union_alerts(rules.high_value_alerts(debits, cfg),
-                              rules.debit_window_alerts(debits, cfg),
+    return rules.union_alerts(rules.debit_alerts(feed_debits(spark, data_dir), cfg),
                               rules.signup_alerts(feed_signups(spark, data_dir), cfg))
 
 
 def fraud_alerts(spark: SparkSession, data_dir: str, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """The four rules over stored history: debit rules on stored transactions, signup rule on the feed."""
     debits = enrich.debits_from_stored(stored_debits(spark, data_dir))
-    return rules.union_alerts(rules.high_value_alerts(debits, cfg),
-                              rules.debit_window_alerts(debits, cfg),
+    return rules.union_alerts(rules.debit_alerts(debits, cfg),
                               rules.signup_alerts(feed_signups(spark, data_dir), cfg))
 
 

@@ -38,8 +38,7 @@ def fraud_alert_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     us_events = spark.read.parquet(f"{us_dir}/events")
     debits = enrich.debits_by_user(enrich.enrich_transaction_events(
         tx_events, alert_plans.stored_debits(spark, data_dir)))
-    alerts = rules.union_alerts(rules.high_value_alerts(debits, cfg),
-                                rules.debit_window_alerts(debits, cfg),
+    alerts = rules.union_alerts(rules.debit_alerts(debits, cfg),
                                 rules.signup_alerts(enrich.signups_by_ip(us_events), cfg))
 
     observation = Observation("alert_counts")
