@@ -46,7 +46,10 @@ def test_ledger_shuffles_requests_once_by_user(spark, sf001):
 
 
 @pytest.mark.parametrize("query,table", [(alerts.feed_alerts, "transaction_feed"),
-                                         (alerts.fraud_alerts, "posted_transactions")])
-def test_all_debit_rules_read_the_debits_once(spark, sf001, query, table):
+                                         (alerts.fraud_alerts, "posted_transactions"),
+                                         (alerts.velocity_alerts_all_windows, "transaction_feed"),
+                                         (alerts.geo_velocity_alerts_all_windows, "transaction_feed"),
+                                         (alerts.signup_alerts_all_windows, "user_feed")])
+def test_rules_read_their_input_once(spark, sf001, query, table):
     plan = plan_of(query(spark, sf001)).split("== Initial Plan ==")[-1]
     assert len(scans(plan, table)) == 1

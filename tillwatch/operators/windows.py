@@ -76,26 +76,27 @@ def sliding_sets(rows: DataFrame, key: str, time_ms: str, frames: Sequence[Frame
         F.col(key).alias("_k"), F.col(time_ms).cast("long").alias("_t"),
         *[F.col(m).alias(mcol[m]) for m in members], *[F.col(m).alias(icol[m]) for m in instant])
 
-    bucket = _floor_div(F.col("_t"), bucket_ms)
-    own = F.struct(bucket.alias("b"), F.lit(True).alias("a"))
-    context = F.struct((bucket + 1).alias("b"), F.lit(False).alias("a"))
-    in_overlap = F.col("_t") >= (bucket + 1) * F.lit(bucket_ms) - F.lit(max_size)
-    placed = base.select("*", F.explode(F.when(in_overlap, F.array(own, context))
-                                        .otherwise(F.array(own))).alias("_p"))
-    # A context copy belongs to the next bucket's windows only; its instant values stay with its own row.
-    placed = placed.select("_k", "_t", *mcol.values(), *[F.when(F.col("_p.a"), F.col(c)).alias(c)
-                                                          for c in icol.values()],
-                           F.col("_p.b").alias("_b"), F.col("_p.a").alias("_a"), F.lit(1).alias("_real"))
-
+    # Each row is placed once in its own bucket and, when it lies in the last window size of
+    # that bucket, once more as context of the next bucket. In "all" mode it also places a
+    # marker at the end of its following window: an anchor with no members of its own.
+    # All placements come out of one explode, so the rows are read once.
+    t = F.col("_t")
+    bucket = _floor_div(t, bucket_ms)
+    own = F.struct(bucket.alias("b"), F.lit(True).alias("a"), t.alias("t"), F.lit(1).alias("real"))
+    in_overlap = t >= (bucket + 1) * F.lit(bucket_ms) - F.lit(max_size)
+    context = F.when(in_overlap, F.struct((bucket + 1).alias("b"), F.lit(False).alias("a"), t.alias("t"),
+                                          F.lit(1).alias("real")))
+    places = [own, context]
     if windows == "all":
-        size = frames[0].size_ms
-        follow_t = F.col("_t") + F.lit(size + 1)
-        markers = base.select(
-            "_k", follow_t.alias("_t"), *[F.lit(None).cast(base.schema[c].dataType).alias(c)
-                                          for c in (*mcol.values(), *icol.values())],
-            _floor_div(follow_t, bucket_ms).alias("_b"), F.lit(True).alias("_a"),
-            F.lit(None).cast("int").alias("_real"))
-        placed = placed.unionByName(markers)
+        follow_t = t + F.lit(frames[0].size_ms + 1)
+        places.append(F.struct(_floor_div(follow_t, bucket_ms).alias("b"), F.lit(True).alias("a"),
+                               follow_t.alias("t"), F.lit(None).cast("int").alias("real")))
+    placed = base.select("*", F.explode(F.filter(F.array(*places), lambda p: p.isNotNull())).alias("_p"))
+    real = F.col("_p.real").isNotNull()
+    # A context copy belongs to the next bucket's windows only; its instant values stay with its own row.
+    placed = placed.select("_k", F.col("_p.t").alias("_t"), *[F.when(real, F.col(c)).alias(c) for c in mcol.values()],
+                           *[F.when(real & F.col("_p.a"), F.col(c)).alias(c) for c in icol.values()],
+                           F.col("_p.b").alias("_b"), F.col("_p.a").alias("_a"), F.col("_p.real").alias("_real"))
 
     order = Window.partitionBy("_k", "_b").orderBy("_t")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
