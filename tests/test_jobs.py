@@ -58,6 +58,7 @@ def test_ledger_opens_at_stored_balance_and_hot_user_spans_batches(spark):
 
 
 def test_client_ip_header_order_and_cleanup(spark):
+    # Made-up request headers; the addresses are from the documentation ranges.
     cases = [
         ({"X-Forwarded-For": " 203.0.113.7 , 10.0.0.1"}, "203.0.113.7"),
         ({"X-Forwarded-For": "UNKNOWN", "Proxy-Client-IP": "203.0.113.8"}, "203.0.113.8"),
@@ -94,6 +95,7 @@ def test_transaction_feed_statuses(spark):
 
 
 def test_admission_first_valid_request_wins(spark):
+    # Made-up signup requests and users.
     rows = [("s1", 1, ts(1), "new@x.test", False, {}, "10.0.0.1"),
             ("s2", 2, ts(2), "new@x.test", True, {}, "10.0.0.1"),
             ("s3", 3, ts(3), "new@x.test", True, {}, "10.0.0.1"),
@@ -109,6 +111,7 @@ def test_admission_first_valid_request_wins(spark):
 
 
 def test_provisioning_opens_one_account_per_known_user(spark):
+    # Made-up signup events and users.
     ev = spark.createDataFrame([("e1", "new@x.test", ts(1)), ("e2", "new@x.test", ts(2)),
                                 ("e3", "has@x.test", ts(3)), ("e4", "nobody@x.test", ts(4))],
                                "event_id string, email string, event_time timestamp")
