@@ -177,3 +177,20 @@ def test_one_pass_debit_rules_match_separate_rules_on_random_rows(spark, rows, b
     d = debits(spark, rows).repartition(3)
     assert alert_rows(rules.debit_alerts(d, cfg)) == alert_rows(
         rules.union_alerts(rules.high_value_alerts(d, cfg), rules.debit_window_alerts(d, cfg)))
+
+
+@settings(max_examples=15, deadline=None)
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from([f"t{i}" for i in range(9)]),
+                               st.integers(0, 400), st.sampled_from(["X", "Y", "Z", None])), max_size=40),
+       size=st.integers(1, 60), windows=st.sampled_from(["trailing", "all"]), need=st.integers(1, 4))
+def test_thresholded_sets_match_brute_force(spark, rows, size, windows, need):
+    """Pruning before the sliding frame never changes a window that reaches the threshold."""
+    random.Random(len(rows)).shuffle(rows)
+    df = spark.createDataFrame(rows, "k string, id string, t bigint, c string").repartition(3)
+    frame = Frame("f", size, ("id", "c"), {"c": need})
+    got = sliding_sets(df, "k", "t", [frame], bucket_ms=size * 3 + 1, windows=windows)
+    result = {(r.k, r.window_end_ms, tuple(r.f_id), tuple(r.f_c)) for r in got.collect() if len(r.f_c) >= need}
+    ids = {(k, e, m) for k, e, m in brute_force([(k, t, i) for k, i, t, _ in rows], size, windows)}
+    countries = {(k, e): m for k, e, m in brute_force([(k, t, c) for k, _, t, c in rows], size, windows)}
+    want = {(k, e, m, countries[(k, e)]) for k, e, m in ids if len(countries[(k, e)]) >= need}
+    assert result == want

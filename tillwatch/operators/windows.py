@@ -15,10 +15,13 @@ ending in bucket ``b`` then only needs rows of bucket ``b`` (own or context),
 so ``(key, bucket)`` is the window partition: a hot key spreads over as many
 tasks as it has buckets, and only ``size / bucket_ms`` of the rows are copied.
 
-Before the sliding frame runs, whole ``(key, bucket)`` groups that cannot
-reach a threshold are dropped with cheap necessary conditions (row count and
-min != max per member), computed over the same partitioning and order, so
-they add neither a shuffle nor a sort. Frames that share the bucketing (the
+Before the sliding frame runs, rows that cannot belong to a window reaching a
+threshold are dropped with cheap necessary conditions, computed over the same
+partitioning and order, so they add neither a shuffle nor a sort: per
+``(key, bucket)`` group the row count and min != max of each member, and per
+row whether it lies in ``k`` consecutive rows spanning at most the window
+(``lag`` / ``lead``). A sliding frame costs rows times frame size, so this
+keeps the expensive part to the bursts that can fire. Frames that share the bucketing (the
 velocity and geographic rules) are evaluated over one exchange and one sort,
 and per-row values listed at their own millisecond (``instant`` columns, used
 by the high-value rule) ride along, so all debit rules read the debits once.
@@ -111,7 +114,7 @@ def sliding_sets(rows: DataFrame, key: str, time_ms: str, frames: Sequence[Frame
             c = F.col(mcol[m])
             cond = F.count(c).over(whole) >= F.lit(k)
             if k >= 2:
-                cond = cond & (F.min(c).over(whole) != F.max(c).over(whole))
+                cond = cond & (F.min(c).over(whole) != F.max(c).over(whole)) & _in_dense_run(order, k, f.size_ms)
             parts.append(cond)
         conditions.append(_all(parts))
     if conditions:
@@ -139,6 +142,25 @@ def sliding_sets(rows: DataFrame, key: str, time_ms: str, frames: Sequence[Frame
                           *[c for c in deduped.columns if c not in ("_k", "_b", "_t", "_a", "_real")])
 
 
+def _in_dense_run(order: Window, k: int, size_ms: int):
+    """Whether the row is one of ``k`` consecutive rows of its partition spanning at most ``size_ms``.
+
+    A window holding ``k`` distinct members holds at least ``k`` rows, and its
+    rows are consecutive in time order, so each of them (and the window's
+    anchor) lies in such a run. Rows in no run cannot belong to a window that
+    passes, and are dropped before the sliding frame. ``lag`` and ``lead`` are
+    fixed offsets over the existing sort: linear, unlike a sliding frame.
+    """
+    t = F.col("_t")
+    runs = []
+    for ahead in range(k):
+        behind = k - 1 - ahead
+        end = F.lead("_t", ahead).over(order) if ahead else t
+        start = F.lag("_t", behind).over(order) if behind else t
+        runs.append(end - start <= F.lit(size_ms))
+    return F.coalesce(_any(runs), F.lit(False))
+
+
 def _all(conds):
     out = conds[0]
     for c in conds[1:]:
