@@ -173,3 +173,14 @@ def test_posting_job_laws(spark, sf001, tmp_path):
     again = ledger_plans.transaction_posting_job(spark, sf001, out_dir=str(tmp_path / "post2"))
     assert sorted(r.transaction_id or "" for r in again.collect()) == sorted(r.transaction_id or ""
                                                                             for r in out.collect())
+
+
+def test_oldest_first_rank_spreads_equal_times_and_matches_a_sort(spark):
+    # A third of the rows share one creation time, as after a bulk backfill.
+    rows = [(f"id{i:05d}", 1_000 if i % 3 == 0 else 1_000 + i, "{}", "user-events", None, False) for i in range(3000)]
+    box = spark.createDataFrame(rows, schemas.OUTBOX_EVENTS)
+    from tillwatch.operators import outbox as ob
+
+    got = ob.rank_oldest_first(ob.pending(box), partitions=7).select("rank", "id").collect()
+    want = sorted(rows, key=lambda r: (r[1], r[0]))
+    assert sorted((r.rank, r.id) for r in got) == [(i + 1, r[0]) for i, r in enumerate(want)]
