@@ -21,7 +21,8 @@ def fraud_alert_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Raw feeds in, one alert table out, with quarantine, wire records and counts per reason.
 
     Writes under ``out_dir``: ``transaction_events`` and ``user_events`` (typed
-    ``events`` and ``quarantine`` with the reason of each rejected record),
+    events and the quarantine with the reason of each rejected record, as the
+    partitions ``outcome=events`` and ``outcome=quarantine`` of one write),
     ``alerts`` (the alert table), ``wire`` (alert-topic records keyed by user or
     IP) and ``alert_counts``. The counts are also observed while the alert
     table is written and logged as job metrics. Returns the alert table.
@@ -33,9 +34,9 @@ def fraud_alert_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     feeds.write_ingest(events.ingest_user_feed(read_table(spark, data_dir, "user_feed")),
                        feeds.USER_INGEST_COLUMNS, us_dir)
 
-    tx_events = spark.read.parquet(f"{tx_dir}/events").withColumn(
+    tx_events = feeds.ingested_events(spark, feeds.TX_INGEST_COLUMNS, tx_dir).withColumn(
         "event_time", F.timestamp_millis("created_ms"))
-    us_events = spark.read.parquet(f"{us_dir}/events")
+    us_events = feeds.ingested_events(spark, feeds.USER_INGEST_COLUMNS, us_dir)
     debits = enrich.debits_by_user(enrich.enrich_transaction_events(
         tx_events, alert_plans.stored_debits(spark, data_dir)))
     alerts = rules.union_alerts(rules.debit_alerts(debits, cfg),
