@@ -15,24 +15,29 @@ from tillwatch.sources.tables import read_table
 
 
 def decoded_transaction_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed transaction events of the landed feed; rejected records dropped."""
     return events.decode_transaction_events(read_table(spark, data_dir, "transaction_feed"))
 
 
 def decoded_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed signup events of the landed feed; rejected records dropped."""
     return events.decode_user_events(read_table(spark, data_dir, "user_feed"))
 
 
 def stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored transactions keyed by id with type and country names, the lookup of the feed."""
     return enrich.stored_transactions(read_table(spark, data_dir, "posted_transactions"),
                                       read_table(spark, data_dir, "countries"))
 
 
 def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded transaction events replaced by their stored transactions, with event times."""
     return enrich.enrich_transaction_events(decoded_transaction_events(spark, data_dir),
                                             stored(spark, data_dir))
 
 
 def stored_debits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored debits with a user, the debit filter pushed to the scan."""
     return enrich.stored_debits(read_table(spark, data_dir, "posted_transactions"),
                                 read_table(spark, data_dir, "countries"))
 
@@ -44,6 +49,7 @@ def feed_debits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded signup events keyed by client IP, the input of the signup rule."""
     return enrich.signups_by_ip(decoded_user_events(spark, data_dir))
 
 
@@ -58,46 +64,55 @@ def debits_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_user_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction events whose sender-side user differs from the stored transaction's user."""
     return enrich.event_user_mismatch(decoded_transaction_events(spark, data_dir),
                                       read_table(spark, data_dir, "posted_transactions"))
 
 
 def orphan_transaction_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded transaction events that match no stored transaction and so reach no rule."""
     return enrich.orphan_transaction_events(decoded_transaction_events(spark, data_dir),
                                             read_table(spark, data_dir, "posted_transactions"))
 
 
 def high_value_alerts(spark: SparkSession, data_dir: str, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """One alert per debit strictly above the high-value threshold."""
     return rules.high_value_alerts(feed_debits(spark, data_dir), cfg)
 
 
 def velocity_alerts(spark: SparkSession, data_dir: str, cfg: RuleConfig = DEFAULT_RULES,
                     windows: str = "trailing") -> DataFrame:
+    """Users with five or more distinct debits within a minute, per trailing window."""
     return rules.velocity_alerts(feed_debits(spark, data_dir), cfg, windows)
 
 
 def velocity_alerts_all_windows(spark: SparkSession, data_dir: str,
                                 cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Velocity alerts on every trailing and following window."""
     return velocity_alerts(spark, data_dir, cfg, "all")
 
 
 def geo_velocity_alerts(spark: SparkSession, data_dir: str, cfg: RuleConfig = DEFAULT_RULES,
                         windows: str = "trailing") -> DataFrame:
+    """Users with debits from two or more countries within thirty minutes, per trailing window."""
     return rules.geo_velocity_alerts(feed_debits(spark, data_dir), cfg, windows)
 
 
 def geo_velocity_alerts_all_windows(spark: SparkSession, data_dir: str,
                                     cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Geographic-velocity alerts on every trailing and following window."""
     return geo_velocity_alerts(spark, data_dir, cfg, "all")
 
 
 def signup_alerts(spark: SparkSession, data_dir: str, cfg: RuleConfig = DEFAULT_RULES,
                   windows: str = "trailing") -> DataFrame:
+    """Client IPs with three or more distinct signup emails within a day, per trailing window."""
     return rules.signup_alerts(feed_signups(spark, data_dir), cfg, windows)
 
 
 def signup_alerts_all_windows(spark: SparkSession, data_dir: str,
                               cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Suspicious-signup alerts on every trailing and following one-day window."""
     return signup_alerts(spark, data_dir, cfg, "all")
 
 

@@ -10,27 +10,32 @@ from tillwatch.sources.tables import decode_transactions as _decode_transactions
 
 
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored transactions with the type and country ordinals decoded into names."""
     return _decode_transactions(spark, data_dir).drop("created_at")
 
 
 def attach_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored transaction with its user's email and its account's owner and balance."""
     return entities.attach_owners(read_table(spark, data_dir, "posted_transactions"),
                                   read_table(spark, data_dir, "app_users"),
                                   read_table(spark, data_dir, "accounts"))
 
 
 def account_owner_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored transactions booked on an account owned by a different user than their own."""
     return entities.account_owner_mismatch(read_table(spark, data_dir, "posted_transactions"),
                                            read_table(spark, data_dir, "accounts"))
 
 
 def resolve_users_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signup events matched to stored users by exact email; misses dropped."""
     return entities.resolve_users_by_email(
         events.decode_user_events(read_table(spark, data_dir, "user_feed")),
         read_table(spark, data_dir, "app_users"))
 
 
 def account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user with their account and balance; a user without an account holds zero."""
     return entities.account_balances(read_table(spark, data_dir, "app_users"),
                                      read_table(spark, data_dir, "accounts"))
 
@@ -43,10 +48,12 @@ def account_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_user_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails held by two or more stored users, which break lookups by email."""
     return entities.duplicate_user_emails(read_table(spark, data_dir, "app_users"))
 
 
 def user_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored users projected to the public view of id and email."""
     return entities.user_views(read_table(spark, data_dir, "app_users"))
 
 
@@ -62,6 +69,7 @@ def purge_orphan_accounts(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's stored balance against the net of its stored transactions."""
     return entities.ledger_reconciliation(read_table(spark, data_dir, "accounts"),
                                           read_table(spark, data_dir, "posted_transactions"))
 

@@ -12,28 +12,34 @@ from tillwatch.sources.tables import read_table
 
 
 def replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger replay of the transaction requests against the stored balances."""
     return ledger.apply_ledger(read_table(spark, data_dir, "transaction_requests"),
                                read_table(spark, data_dir, "app_users"),
                                read_table(spark, data_dir, "accounts"))
 
 
 def apply_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct transaction request replayed in order, with its status and resulting balance."""
     return replay(spark, data_dir).drop("origin_country")
 
 
 def ledger_final_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the balance after the replay and the counts of each request status."""
     return ledger.final_balances(replay(spark, data_dir), read_table(spark, data_dir, "accounts"))
 
 
 def transaction_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted requests as receipts: type, amount and the balance right after."""
     return ledger.receipts(replay(spark, data_dir))
 
 
 def overdraft_rejections_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the debits the replay refused for insufficient balance."""
     return ledger.rejections_by_user(replay(spark, data_dir))
 
 
 def request_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct transaction requests fail each check before posting."""
     return ledger.validation_report(read_table(spark, data_dir, "transaction_requests"),
                                     read_table(spark, data_dir, "app_users"))
 

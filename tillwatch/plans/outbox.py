@@ -14,14 +14,17 @@ from tillwatch.sources.tables import read_table
 
 
 def pending_outbox(spark: SparkSession, data_dir: str, limit: int = 500) -> DataFrame:
+    """The next relay batch: the newest unpublished outbox rows, ranked."""
     return outbox.newest_pending(read_table(spark, data_dir, "outbox_events"), limit)
 
 
 def pending_outbox_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unpublished outbox row, ranked in oldest-first send order."""
     return outbox.all_pending_oldest_first(read_table(spark, data_dir, "outbox_events"))
 
 
 def outbox_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, how many outbox rows wait to be relayed and how old the oldest is."""
     return outbox.backlog(read_table(spark, data_dir, "outbox_events"))
 
 

@@ -60,37 +60,46 @@ def batch_alerts(spark: SparkSession, data_dir: str, cfg: RuleConfig = DEFAULT_R
 
 
 def alert_counts_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts per reason (every reason listed, zero included), as a monitoring tap would count them."""
     return reports.counts_by_reason(spark, batch_alerts(spark, data_dir))
 
 
 def alert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts per UTC day and reason, to watch how the rules behave over time."""
     return reports.daily_summary(batch_alerts(spark, data_dir))
 
 
 def top_alerted_users(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The users with the most distinct transactions cited as alert evidence."""
     return reports.top_alerted_users(batch_alerts(spark, data_dir), n)
 
 
 def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Debit alerts expanded to one row per cited transaction, with its stored amount and country."""
     return reports.evidence(batch_alerts(spark, data_dir), decode_transactions(spark, data_dir))
 
 
 def alert_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts serialised for the alert topic: keyed by user, or by IP for signup alerts."""
     return reports.wire_records(batch_alerts(spark, data_dir))
 
 
 def user_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user with debits: debit behaviour and alert counts per rule from stored history."""
     return reports.risk_profile(decode_transactions(spark, data_dir),
                                 alert_plans.fraud_alerts(spark, data_dir))
 
 
 def signup_email_screen_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct emails per signup IP and day, flagging IPs near the threshold."""
     return reports.signup_email_screen(events.decode_user_events(read_table(spark, data_dir, "user_feed")))
 
 
 def debit_amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate debit-amount quantiles per country, to tune the high-value threshold."""
     return reports.debit_quantiles(decode_transactions(spark, data_dir))
 
 
 def daily_debit_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct users debiting each UTC day (HyperLogLog++)."""
     return reports.daily_debit_users(read_table(spark, data_dir, "posted_transactions"))
