@@ -74,6 +74,11 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                                           read_table(spark, data_dir, "posted_transactions"))
 
 
+def account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored transaction of an account with the account's running total, in posting order."""
+    return entities.account_statement(read_table(spark, data_dir, "posted_transactions"))
+
+
 def account_provisioning_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              accounts_path: str | None = None) -> DataFrame:
     """Open a zero-balance account for every known user named by a signup event who has none.

@@ -55,3 +55,11 @@ SELECT a.id AS account_id, a.balance, coalesce(t.n, 0) AS transactions,
        CAST(round(CAST(a.balance AS DECIMAL(38, 6)) - coalesce(t.total, 0), 2) AS DOUBLE) AS difference
 FROM accounts a LEFT JOIN t ON t.account_id = a.id
 """
+
+ACCOUNT_STATEMENT = """
+SELECT account_id, id, created_at, type, amount,
+       CAST(sum(CAST(CASE WHEN type = 0 THEN amount ELSE -amount END AS DECIMAL(38, 6)))
+            OVER (PARTITION BY account_id ORDER BY created_at, id ROWS UNBOUNDED PRECEDING) AS DOUBLE)
+           AS running_total
+FROM posted_transactions WHERE account_id IS NOT NULL
+"""
