@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillwatch.plans import reports, reports_sql
 from tests.oracle import assert_same, duck
