@@ -45,13 +45,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder is made and registered as the checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            root = jdir.get()
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not root and jdir.isDefined():
+        root = jdir.get()
     if not root:
         root = tempfile.mkdtemp(prefix="tillwatch-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if not jdir.isDefined():
+        # The setting was made on a running session; DataFrame.checkpoint needs it on the context.
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
