@@ -131,12 +131,14 @@ def sliding_sets(rows: DataFrame, key: str, time_ms: str, frames: Sequence[Frame
     if windows == "all":
         # A following window that holds no rows does not exist; drop its anchor.
         anchor = anchor & (F.count("_real").over(order.rangeBetween(-max_size, 0)) > 0)
-    windowed = placed.select("_k", "_b", "_t", anchor.alias("_a"), *out_cols).where("_a")
-    # Rows that share a millisecond share one window; keep one per (key, end).
-    # (_k, _b) is the window partitioning, so this needs no further exchange.
-    deduped = windowed.dropDuplicates(["_k", "_b", "_t"])
-    return deduped.select(F.col("_k").alias(key), F.col("_t").alias("window_end_ms"),
-                          *[c for c in deduped.columns if c not in ("_k", "_b", "_t", "_a", "_real")])
+    # Rows that share a millisecond share one window (range-frame peers get the same sets), and in a
+    # partition they are all anchors or none; the first of them, found with a lag over the same
+    # sort, stands for the window, so no aggregation over the evidence arrays is needed.
+    before = F.lag("_t", 1).over(order)
+    first_of_ms = before.isNull() | (before != F.col("_t"))
+    windowed = placed.select("_k", "_t", (anchor & first_of_ms).alias("_a"), *out_cols).where("_a")
+    return windowed.select(F.col("_k").alias(key), F.col("_t").alias("window_end_ms"),
+                           *[c for c in windowed.columns if c not in ("_k", "_t", "_a")])
 
 
 def _all(conds):
