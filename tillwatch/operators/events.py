@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tillwatch.config import TRANSACTION_CREATED, USER_CREATED
 from tillwatch.functions import json_events as je
+from tillwatch.session import checkpoint_root
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -147,11 +148,13 @@ def late_by_delivery_hour(transaction_feed: DataFrame, user_feed: DataFrame, gra
     delivered in earlier periods, minus ``grace_ms``; an event at or before it
     is late. Each landed position counts once. Two passes over the events: one
     for the newest event time per period (combined map-side), one to count
-    against the marks, which hold one row per topic and period.
+    against the marks, which hold one row per topic and period. The feeds are
+    parsed once: the three columns both passes need are checkpointed first.
     """
+    checkpoint_root(transaction_feed.sparkSession)
     ev = decoded_events(transaction_feed, user_feed).dropDuplicates(POSITION)
     period = F.floor(F.unix_millis("timestamp") / F.lit(trigger_ms)) * F.lit(trigger_ms)
-    ev = ev.select("topic", period.cast("long").alias("period_ms"), "created_ms")
+    ev = ev.select("topic", period.cast("long").alias("period_ms"), "created_ms").checkpoint(eager=True)
     newest = ev.groupBy("topic", "period_ms").agg(F.max("created_ms").alias("_newest"))
     earlier = Window.partitionBy("topic").orderBy("period_ms").rowsBetween(Window.unboundedPreceding, -1)
     marks = newest.select("topic", "period_ms",
