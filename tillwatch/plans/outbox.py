@@ -33,8 +33,7 @@ def outbox_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     box = read_table(spark, data_dir, "outbox_events")
     tx = events.decode_transaction_events(read_table(spark, data_dir, "transaction_feed"))
     us = events.decode_user_events(read_table(spark, data_dir, "user_feed"))
-    return outbox.missing_from_feed(box, TRANSACTION_TOPIC, tx).unionByName(
-        outbox.missing_from_feed(box, USER_TOPIC, us))
+    return outbox.missing_from_feeds(box, {TRANSACTION_TOPIC: tx, USER_TOPIC: us})
 
 
 def relay(spark: SparkSession, box: DataFrame, feed_root: str, snapshot_path: str) -> DataFrame:
