@@ -162,9 +162,9 @@ def test_posting_job_laws(spark, sf001, tmp_path):
     accepted = out.where("status = 'ACCEPTED'")
     assert accepted.where("transaction_id IS NULL").count() == 0
     assert accepted.select("transaction_id").distinct().count() == accepted.count()
-    posted = spark.read.parquet(str(tmp_path / "post" / "posted_transactions.parquet"))
-    original = spark.read.parquet(os.path.join(sf001, "posted_transactions.parquet"))
-    assert posted.count() == original.count() + accepted.count()
+    added = spark.read.parquet(str(tmp_path / "post" / "new_transactions"))
+    assert added.count() == accepted.count()
+    assert added.select("id").distinct().count() == added.count()
     accounts = spark.read.parquet(str(tmp_path / "post" / "accounts.parquet"))
     last = spark.read.parquet(str(tmp_path / "post" / "ledger")).where("balance_after IS NOT NULL") \
         .groupBy("user_id").agg(F.max_by("balance_after", F.struct("ts", "seq", "id")).alias("b"))
@@ -175,6 +175,17 @@ def test_posting_job_laws(spark, sf001, tmp_path):
                                                                             for r in out.collect())
 
 
+def test_posting_appends_to_a_writable_table(spark, sf001, tmp_path):
+    table = str(tmp_path / "posted")
+    original = spark.read.parquet(os.path.join(sf001, "posted_transactions.parquet"))
+    original.write.parquet(table)
+    out = ledger_plans.transaction_posting_job(spark, sf001, out_dir=str(tmp_path / "post"), posted_table=table)
+    accepted = out.where("status = 'ACCEPTED'").count()
+    posted = spark.read.parquet(table)
+    assert posted.count() == original.count() + accepted
+    assert posted.select("id").distinct().count() == posted.count()
+
+
 def test_oldest_first_rank_spreads_equal_times_and_matches_a_sort(spark):
     # A third of the rows share one creation time, as after a bulk backfill.
     rows = [(f"id{i:05d}", 1_000 if i % 3 == 0 else 1_000 + i, "{}", "user-events", None, False) for i in range(3000)]

@@ -44,15 +44,20 @@ def request_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                     read_table(spark, data_dir, "app_users"))
 
 
-def transaction_posting_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def transaction_posting_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            posted_table: str | None = None) -> DataFrame:
     """Post transaction requests: replay, store accepted ones, update balances, queue events.
 
     Writes under ``out_dir``: ``ledger`` (every request with status, balance
-    and transaction id), ``posted_transactions`` (stored rows plus the accepted
-    ones, with type and country ordinals), ``accounts`` (balances updated by
-    id with created_at kept; missing accounts of known users opened), the
-    TransactionCreatedEvent ``outbox`` rows, and ``receipts``. Ids derive from
-    the request id, so a rerun on the same input writes the same rows.
+    and transaction id), ``new_transactions`` (the accepted requests as stored
+    transactions, with type and country ordinals), ``accounts`` (balances
+    updated by id with created_at kept; missing accounts of known users
+    opened), the TransactionCreatedEvent ``outbox`` rows, and ``receipts``. The
+    stored-transactions table is never rewritten: with ``posted_table`` (a
+    writable table folder) the new transactions are appended to it, otherwise
+    they stay in ``new_transactions`` for the owner of the table to append.
+    Ids derive from the request id, so a rerun on the same input writes the
+    same rows.
     """
     out_dir = out_dir or new_run_dir(spark, "transaction_posting_job")
     accounts = read_table(spark, data_dir, "accounts")
@@ -87,8 +92,8 @@ def transaction_posting_job(spark: SparkSession, data_dir: str, out_dir: str | N
                           F.col("_cord").cast("smallint").alias("origin_country")))
     posted_new.write.mode("errorifexists").parquet(f"{out_dir}/new_transactions")
     stored_new = spark.read.parquet(f"{out_dir}/new_transactions")
-    read_table(spark, data_dir, "posted_transactions").unionByName(stored_new) \
-        .write.mode("errorifexists").parquet(f"{out_dir}/posted_transactions.parquet")
+    if posted_table:
+        stored_new.write.mode("append").parquet(posted_table)
 
     event_id = uuid_from("transaction-created", F.col("id"))
     created = F.unix_millis("created_at")
