@@ -135,21 +135,37 @@ def test_pending_outbox_takes_newest_500(spark):
 
 
 def test_write_jobs_rerun_adds_nothing(spark, sf001, tmp_path):
-    first = signup_plans.signup_admission_job(spark, sf001, out_dir=str(tmp_path / "a1"))
+    # Writable copies of the stored tables, which the jobs append to.
+    tables = {}
+    for name in ("app_users", "accounts", "outbox_events"):
+        tables[name] = str(tmp_path / name)
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).write.parquet(tables[name])
+    users_before = spark.read.parquet(tables["app_users"]).count()
+
+    first = signup_plans.signup_admission_job(spark, sf001, out_dir=str(tmp_path / "a1"),
+                                              users_table=tables["app_users"])
     admitted = first.where("status = 'ADMITTED'")
     assert admitted.count() == admitted.select("email").distinct().count()
+    assert spark.read.parquet(tables["app_users"]).count() == users_before + admitted.count()
     again = signup_plans.signup_admission_job(spark, sf001, out_dir=str(tmp_path / "a2"),
-                                              users_path=str(tmp_path / "a1" / "app_users.parquet"))
+                                              users_table=tables["app_users"])
     assert again.where("status = 'ADMITTED'").count() == 0
 
-    opened = entity_plans.account_provisioning_job(spark, sf001, out_dir=str(tmp_path / "p1"))
+    opened = entity_plans.account_provisioning_job(spark, sf001, out_dir=str(tmp_path / "p1"),
+                                                   accounts_table=tables["accounts"])
     assert opened.count() == opened.select("user_id").distinct().count()
     rerun = entity_plans.account_provisioning_job(spark, sf001, out_dir=str(tmp_path / "p2"),
-                                                  accounts_path=str(tmp_path / "p1" / "accounts.parquet"))
+                                                  accounts_table=tables["accounts"])
     assert rerun.count() == 0
-    accounts = spark.read.parquet(str(tmp_path / "p1" / "accounts.parquet"))
+    accounts = spark.read.parquet(tables["accounts"])
     assert accounts.count() == accounts.select("user_id").distinct().count()
 
+    queued = outbox_plans.outbox_backfill_transactions(spark, sf001, out_dir=str(tmp_path / "b1"),
+                                                       outbox_table=tables["outbox_events"])
+    assert queued.count() > 0
+    assert outbox_plans.outbox_backfill_transactions(spark, sf001, out_dir=str(tmp_path / "b2"),
+                                                     outbox_table=tables["outbox_events"]).count() == 0
+
     sent = outbox_plans.outbox_relay_job(spark, sf001, out_dir=str(tmp_path / "r1"))
     snapshot = spark.read.parquet(str(tmp_path / "r1" / "outbox_events.parquet"))
     assert snapshot.where("NOT published").count() == 0

@@ -80,20 +80,25 @@ def account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_provisioning_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             accounts_path: str | None = None) -> DataFrame:
+                             accounts_table: str | None = None) -> DataFrame:
     """Open a zero-balance account for every known user named by a signup event who has none.
 
-    Writes the opened accounts and a new ``accounts`` snapshot merged by
-    user_id; a rerun against that snapshot opens nothing. Returns the opened
-    accounts read back.
+    Writes the opened accounts and, as accounts-table rows, ``new_accounts``
+    under ``out_dir``. With ``accounts_table`` (a writable table folder) the
+    accounts are read from it and the new rows appended to it: only users
+    without an account get one, so this is the merge by user_id, and a rerun
+    opens nothing. Returns the opened accounts read back.
     """
     out_dir = out_dir or new_run_dir(spark, "account_provisioning_job")
-    accounts = spark.read.parquet(accounts_path) if accounts_path else read_table(spark, data_dir, "accounts")
+    accounts = spark.read.parquet(accounts_table) if accounts_table else read_table(spark, data_dir, "accounts")
     opened = entities.provision_accounts(
         events.decode_user_events(read_table(spark, data_dir, "user_feed")),
         read_table(spark, data_dir, "app_users"), accounts)
     opened.write.mode("errorifexists").parquet(f"{out_dir}/opened")
     written = spark.read.parquet(f"{out_dir}/opened")
-    entities.merge_accounts(accounts, written).write.mode("errorifexists") \
-        .parquet(f"{out_dir}/accounts.parquet")
+    written.select(F.col("account_id").alias("id"), F.col("opened_at").alias("created_at"),
+                   F.col("opened_at").alias("updated_at"), "user_id", "balance") \
+        .write.mode("errorifexists").parquet(f"{out_dir}/new_accounts")
+    if accounts_table:
+        spark.read.parquet(f"{out_dir}/new_accounts").write.mode("append").parquet(accounts_table)
     return written.select("user_id", "account_id", "balance")

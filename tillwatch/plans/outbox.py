@@ -75,15 +75,21 @@ def transaction_backfill_rows(posted: DataFrame, box: DataFrame, tx_events: Data
                           F.lit(False).alias("published"))
 
 
-def outbox_backfill_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Queue creation events for stored transactions that never had one, as a new outbox snapshot."""
+def outbox_backfill_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                 outbox_table: str | None = None) -> DataFrame:
+    """Queue creation events for stored transactions that never had one.
+
+    The new outbox rows are written to ``appended`` under ``out_dir``; with
+    ``outbox_table`` (a writable table folder) the outbox is read from it and
+    the rows appended to it, so a rerun queues nothing. Returns the new rows.
+    """
     out_dir = out_dir or new_run_dir(spark, "outbox_backfill_transactions")
-    box = read_table(spark, data_dir, "outbox_events")
+    box = spark.read.parquet(outbox_table) if outbox_table else read_table(spark, data_dir, "outbox_events")
     rows = transaction_backfill_rows(read_table(spark, data_dir, "posted_transactions"), box,
                                      events.decode_transaction_events(read_table(spark, data_dir,
                                                                                  "transaction_feed")))
     rows.write.mode("errorifexists").parquet(f"{out_dir}/appended")
     appended = spark.read.parquet(f"{out_dir}/appended")
-    box.unionByName(appended.select(*outbox.OUTBOX_COLUMNS)) \
-        .write.mode("errorifexists").parquet(f"{out_dir}/outbox_events.parquet")
+    if outbox_table:
+        appended.select(*outbox.OUTBOX_COLUMNS).write.mode("append").parquet(outbox_table)
     return appended
