@@ -53,3 +53,10 @@ def test_ledger_shuffles_requests_once_by_user(spark, sf001):
 def test_rules_read_their_input_once(spark, sf001, query, table):
     plan = plan_of(query(spark, sf001)).split("== Initial Plan ==")[-1]
     assert len(scans(plan, table)) == 1
+
+
+def test_outbox_reconciliation_reads_the_outbox_once(spark, sf001):
+    from tillwatch.plans import outbox
+
+    plan = plan_of(outbox.outbox_feed_reconciliation(spark, sf001)).split("== Initial Plan ==")[-1]
+    assert len(scans(plan, "outbox_events")) == 1
