@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tillwatch.llm import decontamination, line_dedup, near_dedup, packing, quality
+from tillwatch.llm import decontamination, exact_search, line_dedup, near_dedup, packing, quality, substring_dedup, token_counts
 from tillwatch.session import ship_package
 
 #: Documents with a lower score are rejected.
@@ -65,3 +65,22 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontamination.contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def most_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all others."""
+    return exact_search.top_products(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its bytes and tokens, and whether it has more than 512 tokens."""
+    tokens = token_counts.token_count(F.col("text"), tokenizer_file(token_counts.TOKENIZER))
+    return table(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), tokens.alias("n_tokens")).withColumn(
+        "over_limit", F.col("n_tokens") > 512)
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words it had and lost to earlier documents, and a digest of what is left."""
+    cleaned = substring_dedup.drop_repeated_passages(table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
