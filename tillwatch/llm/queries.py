@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tillwatch.llm import decontamination, exact_search, line_dedup, near_dedup, packing, quality, substring_dedup, token_counts
+from tillwatch.llm import (class_model, decontamination, exact_search, line_dedup, near_dedup, packing, quality,
+                           substring_dedup, token_counts)
 from tillwatch.session import ship_package
 
 #: Documents with a lower score are rejected.
@@ -84,3 +85,12 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words it had and lost to earlier documents, and a digest of what is left."""
     cleaned = substring_dedup.drop_repeated_passages(table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a class model and a single-word model of six sevenths of the corpus."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _remainder("doc_id", 7) == 2
+    model = class_model.train_classes(docs.where(~held_out))
+    return class_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
