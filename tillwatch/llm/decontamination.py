@@ -87,7 +87,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_co
     """
     source = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text"))
     phrases = stored(item_phrases(benchmark, window, item_col, item_text_col), "phrase-index")
-    found = stored(find_phrases(source.dropDuplicates(["doc", "mark"]), phrases), "phrase-index")
+    found = stored(find_phrases(source, phrases).distinct(), "phrase-index")
     before = Window.partitionBy("doc", "mark").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     spans = found.select("doc", "mark", "start", (F.col("start") + F.col("length")).alias("end")).distinct()
     fresh = F.greatest(F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(before), F.lit(0))), F.lit(0))

@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from tillwatch.llm.text import lower_ascii, mix, shuffle_partitions
+from tillwatch.llm.text import lower_ascii, mix, shuffle_partitions, stored
 
 BLANKS = " \t\n\x0b\f\r"
 BLOCKS_PER_PARTITION = 4
@@ -80,11 +80,11 @@ class LineIndex:
         return hit, self.keeper[slot[hit]]
 
 
-def _line_hashes(text: Column, min_chars: int, seed: int) -> Column:
-    """Per line, a hash of its key, or null where the key is short."""
-    lines = F.split(lower_ascii(text), "\n", -1)
-    key = lambda line: F.btrim(line, F.lit(BLANKS))
-    return F.transform(lines, lambda line: F.when(F.length(key(line)) >= min_chars, F.xxhash64(F.lit(seed), key(line))))
+def _line_hashes(text: Column, min_chars: int) -> Column:
+    """Per line, two hashes of its key, both null where the key is short."""
+    keys = F.transform(F.split(lower_ascii(text), "\n", -1), lambda line: F.btrim(line, F.lit(BLANKS)))
+    long = lambda key, seed: F.when(F.length(key) >= min_chars, F.xxhash64(F.lit(seed), key))
+    return F.transform(keys, lambda key: F.struct(long(key, 1).alias("key"), long(key, 2).alias("mark")))
 
 
 def _u64(column) -> np.ndarray:
@@ -107,9 +107,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     rest = docs.drop("n_lines", "n_dropped").withColumn(text_col, text)
     block = F.pmod(F.xxhash64(id_col, text_col), F.lit(BLOCKS_PER_PARTITION * partitions)).cast("int")
     held = rest.select(block.alias("block"), F.col(id_col).cast("long").alias("doc"), F.explode(F.array_distinct(
-        F.arrays_zip(_line_hashes(F.col(text_col), min_chars, 1).alias("key"),
-                     _line_hashes(F.col(text_col), min_chars, 2).alias("mark")))).alias("line")).where("line.key is not null")
-    by_block = held.groupBy("block", "line.key", "line.mark").agg(F.count("*").alias("docs"), F.max("doc").alias("keeper"))
+        _line_hashes(F.col(text_col), min_chars))).alias("line")).where("line.key is not null")
+    by_block = stored(held.groupBy("block", "line.key", "line.mark").agg(
+        F.count("*").alias("docs"), F.max("doc").alias("keeper")), "line-dedup")
     shard = F.pmod("key", F.lit(BLOCKS_PER_PARTITION * partitions)).cast("int").alias("shard")
     frequent = (by_block.groupBy("key", "mark").agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper"))
                 .where(F.col("docs") >= min_docs)
@@ -133,18 +133,20 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
         keepers = {(k, m): d for k, m, d in zip(*(hits[c].to_pylist() for c in ("key", "mark", "keeper")))}
         texts, total, dropped = [], [], []
         ids = pc.cast(block[id_col], pa.int64()).to_pylist()
-        for doc, content, keys, marks in zip(ids, block[text_col].to_pylist(), block["__key"].to_pylist(), block["__mark"].to_pylist()):
+        lines = block["__lines"].combine_chunks()
+        each = list(zip(*(pc.struct_field(lines.flatten(), name).to_pylist() for name in ("key", "mark"))))
+        ends = np.cumsum(pc.list_value_length(lines).to_numpy(zero_copy_only=False)).tolist()
+        for doc, content, start, end in zip(ids, block[text_col].to_pylist(), [0, *ends], ends):
             doc = -2 ** 63 if doc is None else doc
-            gone = {i for i, line in enumerate(zip(keys, marks)) if keepers.get(line, doc) != doc} if keepers else ()
+            gone = {i for i, line in enumerate(each[start:end]) if keepers.get(line, doc) != doc} if keepers else ()
             if gone:
                 content = "\n".join(line for i, line in enumerate(content.split("\n")) if i not in gone)
             texts.append(content)
-            total.append(len(keys))
+            total.append(end - start)
             dropped.append(len(gone))
         out = {name: block[name] for name in names} | {text_col: pa.array(texts, pa.string())}
         return pa.table(out | {"n_lines": pa.array(total, pa.int64()), "n_dropped": pa.array(dropped, pa.int64())})
 
-    blocks = rest.select("*", block.alias("__block"), _line_hashes(F.col(text_col), min_chars, 1).alias("__key"),
-                         _line_hashes(F.col(text_col), min_chars, 2).alias("__mark"))
+    blocks = rest.select("*", block.alias("__block"), _line_hashes(F.col(text_col), min_chars).alias("__lines"))
     return (blocks.groupBy("__block").cogroup(hits.withColumnRenamed("block", "__block").groupBy("__block"))
             .applyInArrow(clean, schema))

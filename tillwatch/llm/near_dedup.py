@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from tillwatch.llm.components import connected_components
-from tillwatch.llm.text import batches, hashed_words, mix, sequence_hashes, stored
+from tillwatch.llm.text import batches, hashed_words, mix, sequence_hashes, shuffle_partitions, stored
 
 REGISTERS = 128
 #: Two documents at a similarity of 0.8 share no band of 4 registers with a chance of 5 in 10^8.
@@ -106,17 +106,20 @@ def _confirm(percent: int):
 
 
 def _across(tile: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of a tile that lie in different groups and whose signatures agree enough."""
-    a, b = (tile[tile["side"] == side] for side in (0, 1))
+    """Pairs of a tile that lie in different groups and whose signatures agree enough.
+
+    One side of such a pair is outside the tile's largest group, so only those documents are compared with all.
+    """
+    tile = tile.drop_duplicates("doc")
+    ids, groups = tile["doc"].to_numpy(), tile["grp"].to_numpy()
+    signatures = np.frombuffer(b"".join(tile["signature"]), np.uint8).reshape(len(tile), -1)
+    names, sizes = np.unique(groups, return_counts=True)
     found = []
-    if len(a) and len(b):
-        other = np.frombuffer(b"".join(b["signature"]), np.uint8).reshape(len(b), -1)
-        ids, groups = b["doc"].to_numpy(), b["grp"].to_numpy()
-        for doc, group, signature in zip(a["doc"], a["grp"], a["signature"]):
-            rows = np.flatnonzero(groups != group)
-            alike = (other[rows] == np.frombuffer(signature, np.uint8)).mean(axis=1)
-            found += [(min(doc, x), max(doc, x)) for x in ids[rows[alike >= 0.8 - LEAST_AGREEMENT]].tolist()]
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    for i in np.flatnonzero(groups != names[sizes.argmax()]):
+        rows = np.flatnonzero(groups != groups[i])
+        alike = (signatures[rows] == signatures[i]).mean(axis=1)
+        found += [(min(ids[i], x), max(ids[i], x)) for x in ids[rows[alike >= 0.8 - LEAST_AGREEMENT]]]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64").drop_duplicates()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -161,9 +164,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     spread = (placed.join(mixed.select("band", tiles.alias("tiles")), "band").withColumn("own", own)
               .join(full.select("doc", "signature").dropDuplicates(["doc"]), "doc"))
     cells = spread.select("band", "doc", "grp", "signature", F.explode(F.concat(
-        F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda j: F.struct(F.col("own").alias("x"), j.alias("y"), F.lit(0).alias("side"))),
-        F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda i: F.struct(i.alias("x"), F.col("own").alias("y"), F.lit(1).alias("side"))))).alias("cell"))
+        F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda j: F.struct(F.col("own").alias("x"), j.alias("y"))),
+        F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda i: F.struct(i.alias("x"), F.col("own").alias("y"))))).alias("cell"))
     rest = (cells.where("cell.x <= cell.y").select("band", "doc", "grp", "signature", "cell.*")
+            .repartition(shuffle_partitions(docs.sparkSession), "band", "x", "y")
             .groupBy("band", "x", "y").applyInPandas(_across, "a long, b long").distinct())
     groups = connected_components(found.union(links(rest)))
 

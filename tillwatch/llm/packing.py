@@ -12,7 +12,8 @@ pieces of equal length.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
 from tillwatch.llm.text import stored
+from tillwatch.llm.token_counts import byte_symbols
 
 CAPACITY = 2048
 TOKENIZER = "word_bpe_49k.json"
@@ -32,33 +34,36 @@ PLAIN = regex.compile(r"[\t\n\r\x20-\x7E\xA1-\xAC\xAE-ſ]*")
 
 
 class WordTokenizer:
-    """Token ids of texts by the tokenizer file, encoding each distinct word once while it is remembered."""
+    """Token ids of texts by the tokenizer file, merging each distinct word once while it is remembered."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.symbols = {byte: symbol for symbol, byte in byte_symbols().items()}
         self.words: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        out = []
-        for text in texts:
-            if "<|" in text or not PLAIN.fullmatch(text):
-                out += self._ids([text])
-                continue
-            words = WORDS.findall(text.lower())
-            try:
-                out.append(b"".join(map(self.words.__getitem__, words)))
-            except KeyError:
-                if len(self.words) > REMEMBERED:
-                    self.words.clear()
-                new = [word for word in set(words) if word not in self.words]
-                self.words.update(zip(new, self._ids(new)))
-                out.append(b"".join(map(self.words.__getitem__, words)))
-        return out
+    def _word(self, word: str) -> bytes:
+        merged = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.symbols))
+        return np.array([token.id for token in merged], "<u4").tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit numbers."""
+        if "<|" in text or not PLAIN.fullmatch(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        words = WORDS.findall(text.lower())
+        try:
+            return b"".join(map(self.words.__getitem__, words))
+        except KeyError:
+            if len(self.words) > REMEMBERED:
+                self.words.clear()
+            self.words.update((word, self._word(word)) for word in set(words).difference(self.words))
+            return b"".join(map(self.words.__getitem__, words))
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One per file and worker, so that tasks share the remembered words."""
+    return WordTokenizer(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = 0, id_col: str = "doc_id",
@@ -68,12 +73,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     ``ids`` holds unsigned 32-bit numbers, little-endian. A null or empty text is the end id alone.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = WordTokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = word_tokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
         for frame in frames:
             for at in range(0, len(frame), BATCH):
                 part = frame.iloc[at:at + BATCH]
                 rows = [(doc, start // capacity, start, ids[4 * start:4 * (start + capacity)])
-                        for doc, ids in zip(part["doc"], (x + end for x in encoder.encode(part["text"].tolist())))
+                        for doc, ids in zip(part["doc"], (encoder.encode(text) + end for text in part["text"]))
                         for start in range(0, len(ids) // 4, capacity)]
                 out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "ids"])
                 yield out.astype({"doc_id": part["doc"].dtype}).assign(length=out["ids"].str.len() // 4)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import cache
 from heapq import heapify, heappop, heappush
 
 import pandas as pd
@@ -82,10 +83,16 @@ class TokenCounter(dict):
         return sum(map(self.__getitem__, WORDS.findall(text)))
 
 
+@cache
+def token_counter(path: str) -> TokenCounter:
+    """One per file and worker, so that tasks share the remembered words."""
+    return TokenCounter(path)
+
+
 def token_count(text: Column, tokenizer: str) -> Column:
     """Tokens of a text column by a byte-level tokenizer file; a null text has none."""
     def run(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TokenCounter(tokenizer)
+        counter = token_counter(tokenizer)
         for column in columns:
             yield pd.Series([counter.count(text) for text in column], dtype="int64")
 
