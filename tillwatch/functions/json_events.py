@@ -4,8 +4,7 @@ A feed value is parsed once with ``from_json`` into a struct whose fields are
 VARIANT. That keeps the exact JSON type of every field, so a tag given as a
 number is told apart from one given as a string, and a time given as a string
 from one given as an integer, while the JSON reader still takes the last
-occurrence of a repeated field. Text that is not a JSON object lands in the
-``_corrupt_record`` field instead.
+occurrence of a repeated field. Text that is not one JSON object gives null.
 """
 
 from __future__ import annotations
@@ -27,14 +26,20 @@ BAD_TIME = "BAD_TIME"
 
 
 def parse_envelope(value: Column, fields: Sequence[str]) -> Column:
-    """Parse a JSON value into a struct of VARIANT fields plus ``_corrupt_record``."""
-    ddl = ", ".join(f"`{f}` VARIANT" for f in fields) + ", `_corrupt_record` STRING"
-    return F.from_json(value, ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    """Parse a JSON object into a struct of VARIANT fields; any other text gives null.
+
+    The value is read as the only element of an array, so text after the
+    object, a second object and an array are told apart from one object.
+    """
+    ddl = "ARRAY<STRUCT<" + ", ".join(f"`{f}`: VARIANT" for f in fields) + ">>"
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), ddl,
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
 
 def is_object(env: Column) -> Column:
     """True when the parsed value was a JSON object."""
-    return env.isNotNull() & env["_corrupt_record"].isNull()
+    return env.isNotNull()
 
 
 def is_string(v: Column) -> Column:

@@ -82,16 +82,16 @@ def wire_records(alerts: DataFrame) -> DataFrame:
     return alerts.select(F.col("key").alias("record_key"), value.alias("value"))
 
 
-def signup_email_screen(user_events: DataFrame, threshold: int = 3, rsd: float = 0.01) -> DataFrame:
+def signup_email_screen(user_events: DataFrame, threshold: int = 3, bits: int = 13) -> DataFrame:
     """Approximate distinct emails per signup IP and UTC day, flagged at the rule's threshold.
 
-    A HyperLogLog++ sketch per group merges map-side, so a hot IP costs one
-    fixed-size sketch per task instead of its whole set of emails.
+    A sketch per group merges map-side and grows with its emails up to a fixed
+    size, so a hot IP costs one sketch per task and a quiet one a few bytes.
     """
     ev = user_events.where(F.col("ip_address").isNotNull())
     return ev.groupBy(F.col("ip_address"), utc_date(F.col("created_ms")).alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("email", rsd).alias("est_emails")
+        F.hll_sketch_estimate(F.hll_sketch_agg("email", bits)).alias("est_emails")
     ).withColumn("flagged", F.col("est_emails") >= threshold)
 
 

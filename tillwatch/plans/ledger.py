@@ -93,7 +93,8 @@ def transaction_posting_job(spark: SparkSession, data_dir: str, out_dir: str | N
     posted_new.write.mode("errorifexists").parquet(f"{out_dir}/new_transactions")
     stored_new = spark.read.parquet(f"{out_dir}/new_transactions")
     if posted_table:
-        stored_new.write.mode("append").parquet(posted_table)
+        stored_ids = spark.read.parquet(posted_table).select("id")
+        stored_new.join(stored_ids, "id", "left_anti").select(stored_new.columns).write.mode("append").parquet(posted_table)
 
     event_id = uuid_from("transaction-created", F.col("id"))
     created = F.unix_millis("created_at")

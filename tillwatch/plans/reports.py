@@ -7,7 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from tillwatch.config import DEFAULT_RULES, REASONS, RuleConfig
+from tillwatch.config import ALERT_TOPIC, DEFAULT_RULES, REASONS, RuleConfig
 from tillwatch.operators import enrich, events, reports, rules
 from tillwatch.plans import alerts as alert_plans, feeds
 from tillwatch.session import new_run_dir
@@ -42,11 +42,7 @@ def fraud_alert_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     alerts = rules.union_alerts(rules.debit_alerts(debits, cfg),
                                 rules.signup_alerts(enrich.signups_by_ip(us_events), cfg))
 
-    observation = Observation("alert_counts")
-    observed = alerts.observe(observation, F.count(F.lit(1)).alias("alerts"),
-                              *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REASONS])
-    observed.write.mode("errorifexists").parquet(f"{out_dir}/alerts")
-    log.info("alert counts: %s", json.dumps(observation.get))
+    observed_alerts(alerts, f"{out_dir}/alerts")
 
     written = spark.read.parquet(f"{out_dir}/alerts")
     reports.wire_records(written).write.mode("errorifexists").parquet(f"{out_dir}/wire")
@@ -54,6 +50,16 @@ def fraud_alert_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     return written
 
 
+def observed_alerts(alerts: DataFrame, path: str) -> dict:
+    """Write alerts unchanged, counting them per reason as they pass; the counts are logged as job metrics."""
+    observation = Observation("alert_counts")
+    alerts.observe(observation, F.count(F.lit(1)).alias("alerts"),
+                   *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REASONS]
+                   ).write.mode("errorifexists").parquet(path)
+    log.info("alert counts: %s", json.dumps(observation.get))
+    return observation.get
+
+
 def batch_alerts(spark: SparkSession, data_dir: str, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """The batch job's alert rows, computed without writing (for reports over them)."""
     return alert_plans.feed_alerts(spark, data_dir, cfg)
@@ -61,7 +67,9 @@ def batch_alerts(spark: SparkSession, data_dir: str, cfg: RuleConfig = DEFAULT_R
 
 def alert_counts_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts per reason (every reason listed, zero included), as a monitoring tap would count them."""
-    return reports.counts_by_reason(spark, batch_alerts(spark, data_dir))
+    out_dir = new_run_dir(spark, "alert_counts")
+    observed_alerts(batch_alerts(spark, data_dir), f"{out_dir}/alerts")
+    return reports.counts_by_reason(spark, spark.read.parquet(f"{out_dir}/alerts"))
 
 
 def alert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +89,9 @@ def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts serialised for the alert topic: keyed by user, or by IP for signup alerts."""
-    return reports.wire_records(batch_alerts(spark, data_dir))
+    path = f"{new_run_dir(spark, ALERT_TOPIC)}/records"
+    reports.wire_records(batch_alerts(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def user_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,10 +25,6 @@ def epoch_ms(ts: Column | str) -> Column:
     return F.unix_millis(F.col(ts) if isinstance(ts, str) else ts)
 
 
-def ms_to_ts(ms: Column | str) -> Column:
-    return F.timestamp_millis(F.col(ms) if isinstance(ms, str) else ms)
-
-
 def utc_date(ms: Column) -> Column:
     """UTC calendar date of an epoch-millisecond value, whatever the session zone."""
     return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))

@@ -25,7 +25,7 @@ def relay_batch(spark: SparkSession, batch: DataFrame, batch_id: int, feeds_root
     sent_before = read_batches(spark, published_root, PUBLISHED_SCHEMA).where(F.col("batch_id") < batch_id)
     records = outbox.records_to_send(batch).join(sent_before.select("id"), "id", "left_anti")
     write_batch_once(spark, records, feeds_root, batch_id, partition_by="topic")
-    sent = read_batches(spark, feeds_root, SENT_SCHEMA).where(F.col("batch_id") == batch_id)
+    sent = read_batches(spark, feeds_root, SENT_SCHEMA, batch_id)
     write_batch_once(spark, sent.select("id"), published_root, batch_id)
 
 
