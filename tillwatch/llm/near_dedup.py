@@ -10,7 +10,8 @@ the links into groups.
 
 A band bucket may hold thousands of documents, so its pairs are never listed.
 Every document is first tried against one document that shares most buckets
-with it, which joins nearly all of a group. Only buckets that still hold
+with it, then, if they are still apart, against the first document of each of
+its buckets, which joins nearly all of a group. Only buckets that still hold
 several groups are searched further, in tiles of bounded size, and only across
 groups.
 """
@@ -154,10 +155,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     shared = members.where("doc != pivot").groupBy("doc", "pivot").agg(F.count("*").alias("n"))
     nearest = shared.groupBy("doc").agg(F.max_by("pivot", F.struct("n", -F.col("pivot"))).alias("b"))
     found = stored(links(nearest.select(F.col("doc").alias("a"), "b")), "near-dedup")
-    groups = connected_components(found)
 
-    placed = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "band", "doc", F.coalesce("component", "doc").alias("grp"))
+    def grouped(links: DataFrame) -> DataFrame:
+        """The members with their group so far and that of their band's pivot."""
+        groups = stored(connected_components(links), "near-dedup")
+        group = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_grp"))
+        return members.join(group("doc"), "doc", "left").join(group("pivot"), "pivot", "left").select(
+            "band", "doc", "pivot", F.coalesce("doc_grp", "doc").alias("grp"), F.coalesce("pivot_grp", "pivot").alias("pivot_grp"))
+
+    apart = grouped(found).where("grp != pivot_grp").select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct()
+    found = stored(found.union(links(apart)), "near-dedup")
+    placed = grouped(found).select("band", "doc", "grp")
     mixed = placed.groupBy("band").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("*").alias("n")).where("low != high")
     tiles = F.ceil(F.col("n") / TILE).cast("int")
     own = F.pmod(F.xxhash64("doc"), F.col("tiles")).cast("int")

@@ -16,6 +16,8 @@ LEAST_QUALITY = 0.3
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ship_package(spark)
+    # Texts are long: fewer rows at a time keep the Python workers small.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
