@@ -110,16 +110,20 @@ def _across(tile: pd.DataFrame) -> pd.DataFrame:
     """Pairs of a tile that lie in different groups and whose signatures agree enough.
 
     One side of such a pair is outside the tile's largest group, so only those documents are compared with all.
+    A pair that shares several bands is returned by the first of them alone.
     """
     tile = tile.drop_duplicates("doc")
     ids, groups = tile["doc"].to_numpy(), tile["grp"].to_numpy()
     signatures = np.frombuffer(b"".join(tile["signature"]), np.uint8).reshape(len(tile), -1)
+    bands, band = np.stack(tile["bands"].to_list()), tile["band"].iloc[0]
     names, sizes = np.unique(groups, return_counts=True)
     found = []
     for i in np.flatnonzero(groups != names[sizes.argmax()]):
         rows = np.flatnonzero(groups != groups[i])
         alike = (signatures[rows] == signatures[i]).mean(axis=1)
-        found += [(min(ids[i], x), max(ids[i], x)) for x in ids[rows[alike >= 0.8 - LEAST_AGREEMENT]]]
+        rows = rows[alike >= 0.8 - LEAST_AGREEMENT]
+        first = (bands[rows] == bands[i]).argmax(axis=1)
+        found += [(min(ids[i], x), max(ids[i], x)) for x in ids[rows[bands[i][first] == band]]]
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64").drop_duplicates()
 
 
@@ -170,11 +174,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     tiles = F.ceil(F.col("n") / TILE).cast("int")
     own = F.pmod(F.xxhash64("doc"), F.col("tiles")).cast("int")
     spread = (placed.join(mixed.select("band", tiles.alias("tiles")), "band").withColumn("own", own)
-              .join(full.select("doc", "signature").dropDuplicates(["doc"]), "doc"))
-    cells = spread.select("band", "doc", "grp", "signature", F.explode(F.concat(
+              .join(full.select("doc", "signature", "bands").dropDuplicates(["doc"]), "doc"))
+    cells = spread.select("band", "doc", "grp", "signature", "bands", F.explode(F.concat(
         F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda j: F.struct(F.col("own").alias("x"), j.alias("y"))),
         F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda i: F.struct(i.alias("x"), F.col("own").alias("y"))))).alias("cell"))
-    rest = (cells.where("cell.x <= cell.y").select("band", "doc", "grp", "signature", "cell.*")
+    rest = (cells.where("cell.x <= cell.y").select("band", "doc", "grp", "signature", "bands", "cell.*")
             .repartition(shuffle_partitions(docs.sparkSession), "band", "x", "y")
             .groupBy("band", "x", "y").applyInPandas(_across, "a long, b long").distinct())
     groups = connected_components(found.union(links(rest)))
