@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tillwatch.llm.text import batches, hashed_words, sequence_hashes, shuffle_partitions
 
-BATCH, GROUPS_PER_PARTITION = 2_000, 4
+BATCH, GROUPS_PER_PARTITION = 2_000, 2
 LAST = 2 ** 63 - 1
 
 
