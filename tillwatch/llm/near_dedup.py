@@ -13,7 +13,7 @@ Every document is first tried against one document that shares most buckets
 with it, then, if they are still apart, against the first document of each of
 its buckets, which joins nearly all of a group. Only buckets that still hold
 several groups are searched further, in tiles of bounded size, and only across
-groups.
+groups, where sizes and sketches of the sets sort out most pairs.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ from tillwatch.llm.text import batches, hashed_words, mix, sequence_hashes, shuf
 REGISTERS = 128
 #: Two documents at a similarity of 0.8 share no band of 4 registers with a chance of 5 in 10^8.
 BAND = 4
-#: Pairs whose signatures agree less than this are four standard deviations from a similarity of 0.8.
-LEAST_AGREEMENT = 0.15
+#: Sketches of two sets at the least similarity fall this many standard deviations short with a chance of 10^-5.
+DEVIATIONS = 4.25
+SKETCH_BITS = 9
 PIECE, TILE, BATCH = 1 << 16, 1_000, 500
 
 
@@ -67,6 +68,15 @@ def super_min_hash(elements: np.ndarray, owner: np.ndarray, docs: int) -> np.nda
     return table
 
 
+def sketch(elements: np.ndarray) -> bytes:
+    """A byte for every bin of a set's sorted hashes: part of the bin's smallest hash, or 0 if the bin is empty."""
+    bins = (elements >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+    smallest = np.flatnonzero(np.diff(bins, prepend=-1))
+    out = np.zeros(1 << SKETCH_BITS, np.uint8)
+    out[bins[smallest]] = elements[smallest] % np.uint64(255) + np.uint64(1)
+    return out.tobytes()
+
+
 def _signatures(words: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches(frames, BATCH):
@@ -81,7 +91,7 @@ def _signatures(words: int):
                 "doc": frame["doc"], "n_shingles": sizes,
                 "set_a": [int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets],
                 "set_b": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
-                "bands": list(bands), "signature": [x.tobytes() for x in (spread & np.uint64(255)).astype(np.uint8)]})
+                "bands": list(bands), "sketch": [sketch(s) for s in sets]})
     return run
 
 
@@ -106,25 +116,33 @@ def _confirm(percent: int):
     return run
 
 
-def _across(tile: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of a tile that lie in different groups and whose signatures agree enough.
+def _across(percent: int):
+    """Pairs of a tile that lie in different groups and may be alike enough by their sizes and sketches.
 
     One side of such a pair is outside the tile's largest group, so only those documents are compared with all.
     A pair that shares several bands is returned by the first of them alone.
     """
-    tile = tile.drop_duplicates("doc")
-    ids, groups = tile["doc"].to_numpy(), tile["grp"].to_numpy()
-    signatures = np.frombuffer(b"".join(tile["signature"]), np.uint8).reshape(len(tile), -1)
-    bands, band = np.stack(tile["bands"].to_list()), tile["band"].iloc[0]
-    names, sizes = np.unique(groups, return_counts=True)
-    found = []
-    for i in np.flatnonzero(groups != names[sizes.argmax()]):
-        rows = np.flatnonzero(groups != groups[i])
-        alike = (signatures[rows] == signatures[i]).mean(axis=1)
-        rows = rows[alike >= 0.8 - LEAST_AGREEMENT]
-        first = (bands[rows] == bands[i]).argmax(axis=1)
-        found += [(min(ids[i], x), max(ids[i], x)) for x in ids[rows[bands[i][first] == band]]]
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64").drop_duplicates()
+    least = percent / 100
+
+    def run(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.drop_duplicates("doc")
+        ids, groups, sizes = (tile[name].to_numpy() for name in ("doc", "grp", "n_shingles"))
+        sketches = np.frombuffer(b"".join(tile["sketch"]), np.uint8).reshape(len(tile), -1)
+        filled = np.packbits(sketches != 0, axis=1)
+        bands, band = np.stack(tile["bands"].to_list()), tile["band"].iloc[0]
+        names, members = np.unique(groups, return_counts=True)
+        found = []
+        for i in np.flatnonzero(groups != names[members.argmax()]):
+            rows = np.flatnonzero((groups != groups[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
+            rows = rows[bands[i][(bands[rows] == bands[i]).argmax(axis=1)] == band]
+            same = np.bitwise_count(np.packbits(sketches[rows] == sketches[i], axis=1) & filled[i]).sum(axis=1)
+            # The bins are a sample, without repetition, of all elements that either set would have at the least similarity.
+            drawn = np.bitwise_count(filled[rows] | filled[i]).sum(axis=1)
+            left_out = np.maximum(1 - drawn * (1 + least) / (sizes[rows] + sizes[i]), 0)
+            slack = DEVIATIONS * np.sqrt(least * (1 - least) * left_out * drawn) + 1
+            found += [(min(ids[i], x), max(ids[i], x)) for x in ids[rows[same >= least * drawn - slack]]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64").drop_duplicates()
+    return run
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -140,7 +158,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     """
     source = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     rows = stored(source.mapInPandas(_signatures(words), "doc long, n_shingles long, set_a long, set_b long, "
-                                     "bands array<long>, signature binary"), "near-dedup")
+                                     "bands array<long>, sketch binary"), "near-dedup")
     full = rows.where("n_shingles > 0 and doc is not null")
     first = full.groupBy("set_a", "set_b").agg(F.min("doc").alias("first"))
     copies = stored(full.select("doc", "set_a", "set_b").join(first, ["set_a", "set_b"]).select("doc", "first").distinct(), "near-dedup")
@@ -174,13 +192,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     tiles = F.ceil(F.col("n") / TILE).cast("int")
     own = F.pmod(F.xxhash64("doc"), F.col("tiles")).cast("int")
     spread = (placed.join(mixed.select("band", tiles.alias("tiles")), "band").withColumn("own", own)
-              .join(full.select("doc", "signature", "bands").dropDuplicates(["doc"]), "doc"))
-    cells = spread.select("band", "doc", "grp", "signature", "bands", F.explode(F.concat(
+              .join(full.select("doc", "n_shingles", "sketch", "bands").dropDuplicates(["doc"]), "doc"))
+    cells = spread.select("band", "doc", "grp", "n_shingles", "sketch", "bands", F.explode(F.concat(
         F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda j: F.struct(F.col("own").alias("x"), j.alias("y"))),
         F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda i: F.struct(i.alias("x"), F.col("own").alias("y"))))).alias("cell"))
-    rest = (cells.where("cell.x <= cell.y").select("band", "doc", "grp", "signature", "bands", "cell.*")
+    rest = (cells.where("cell.x <= cell.y").select("band", "doc", "grp", "n_shingles", "sketch", "bands", "cell.*")
             .repartition(shuffle_partitions(docs.sparkSession), "band", "x", "y")
-            .groupBy("band", "x", "y").applyInPandas(_across, "a long, b long").distinct())
+            .groupBy("band", "x", "y").applyInPandas(_across(percent), "a long, b long").distinct())
     groups = connected_components(found.union(links(rest)))
 
     placed = copies.join(groups.select(F.col("node").alias("first"), "component"), "first", "left").groupBy("doc").agg(
