@@ -60,3 +60,10 @@ def test_outbox_reconciliation_reads_the_outbox_once(spark, sf001):
 
     plan = plan_of(outbox.outbox_feed_reconciliation(spark, sf001)).split("== Initial Plan ==")[-1]
     assert len(scans(plan, "outbox_events")) == 1
+
+
+def test_admission_reads_the_users_once(spark, sf001):
+    from tillwatch.plans import signups
+
+    plan = plan_of(signups.admit_signups(spark, sf001)).split("== Initial Plan ==")[-1]
+    assert len(scans(plan, "app_users")) == 1
