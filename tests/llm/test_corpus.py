@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
@@ -50,6 +51,21 @@ def test_near_duplicates(spark):
     assert near_dedup.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_sketches_keep_pairs_at_the_least_similarity():
+    random = np.random.default_rng(1)
+    found = {0.8: 0, 0.5: 0}
+    for size in (10, 60, 400, 5000):
+        for similarity in found:
+            for _ in range(50):
+                union, shared = random.integers(0, 2 ** 64, size, dtype=np.uint64), int(np.ceil(similarity * size))
+                half = (size + shared) // 2
+                sets = [np.sort(union[:half]), np.sort(np.concatenate([union[:shared], union[half:]]))]
+                tile = pd.DataFrame({"doc": [1, 2], "grp": [1, 2], "n_shingles": [len(s) for s in sets], "band": 7,
+                                     "sketch": [near_dedup.sketch(s) for s in sets], "bands": [np.array([7])] * 2})
+                found[similarity] += len(near_dedup._across(80)(tile))
+    assert found == {0.8: 200, 0.5: 0}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b")).union(spark.createDataFrame([(901, 900)], "a long, b long"))
     got = dict(map(tuple, components.connected_components(edges).collect()))
