@@ -67,3 +67,11 @@ def test_admission_reads_the_users_once(spark, sf001):
 
     plan = plan_of(signups.admit_signups(spark, sf001)).split("== Initial Plan ==")[-1]
     assert len(scans(plan, "app_users")) == 1
+
+
+def test_counting_reports_collect_no_ids_of_geographic_windows(spark, sf001):
+    from tillwatch.plans import reports
+
+    assert "geo_transaction_id" in plan_of(alerts.feed_alerts(spark, sf001))
+    for report in (reports.alert_daily_summary, reports.user_risk_profile):
+        assert "geo_transaction_id" not in plan_of(report(spark, sf001))

@@ -8,6 +8,7 @@ alert columns of ``schemas.ALERT``: arrays are distinct, sorted and never null.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -83,7 +84,7 @@ def geo_velocity_alerts(debits: DataFrame, cfg: RuleConfig = DEFAULT_RULES,
 
 
 def debit_window_alerts(debits: DataFrame, cfg: RuleConfig = DEFAULT_RULES,
-                        with_high_value: bool = False) -> DataFrame:
+                        with_high_value: bool = False, evidence: bool = True) -> DataFrame:
     """Velocity and geographic alerts on trailing windows in one pass.
 
     Both frames share one bucketing, so the debits are exchanged and sorted
@@ -92,8 +93,12 @@ def debit_window_alerts(debits: DataFrame, cfg: RuleConfig = DEFAULT_RULES,
     above the threshold is listed at its own millisecond and becomes one alert
     per row, so a re-delivered debit repeats its alert as in
     ``high_value_alerts`` and the debits are read only once for all three rules.
+    Without ``evidence``, for reports that only count alerts, geographic windows
+    collect countries alone and their alerts cite no transactions.
     """
     vel, geo = _velocity_frame(cfg), _geo_frame(cfg)
+    if not evidence:
+        geo = replace(geo, members=("origin_country",))
     bucket = cfg.bucket_ms(max(vel.size_ms, geo.size_ms))
     instant = ()
     if with_high_value:
@@ -111,7 +116,8 @@ def debit_window_alerts(debits: DataFrame, cfg: RuleConfig = DEFAULT_RULES,
     vel_alert = F.when(F.size("vel_transaction_id") >= cfg.velocity_threshold,
                        alert(VELOCITY, vel.size_ms, F.col("vel_transaction_id"), empty_strings()))
     geo_alert = F.when(F.size("geo_origin_country") >= cfg.geo_min_countries,
-                       alert(GEO_VELOCITY, geo.size_ms, F.col("geo_transaction_id"),
+                       alert(GEO_VELOCITY, geo.size_ms,
+                             F.col("geo_transaction_id") if evidence else empty_strings(),
                              F.col("geo_origin_country")))
     found = F.filter(F.array(vel_alert, geo_alert), lambda a: a.isNotNull())
     if with_high_value:
@@ -121,9 +127,9 @@ def debit_window_alerts(debits: DataFrame, cfg: RuleConfig = DEFAULT_RULES,
     return alerts.select(*[F.col(f"a.{c}").alias(c) for c in ALERT_COLUMNS])
 
 
-def debit_alerts(debits: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def debit_alerts(debits: DataFrame, cfg: RuleConfig = DEFAULT_RULES, evidence: bool = True) -> DataFrame:
     """The three debit rules (high value, velocity, geographic) over one read of the debits."""
-    return debit_window_alerts(debits, cfg, with_high_value=True)
+    return debit_window_alerts(debits, cfg, with_high_value=True, evidence=evidence)
 
 
 def signup_alerts(signups: DataFrame, cfg: RuleConfig = DEFAULT_RULES,

@@ -116,16 +116,18 @@ def signup_alerts_all_windows(spark: SparkSession, data_dir: str,
     return signup_alerts(spark, data_dir, cfg, "all")
 
 
-def feed_alerts(spark: SparkSession, data_dir: str, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def feed_alerts(spark: SparkSession, data_dir: str, cfg: RuleConfig = DEFAULT_RULES,
+                evidence: bool = True) -> DataFrame:
     """All four rules over the feeds: enriched debits and decoded signups, trailing windows."""
-    return rules.union_alerts(rules.debit_alerts(feed_debits(spark, data_dir), cfg),
+    return rules.union_alerts(rules.debit_alerts(feed_debits(spark, data_dir), cfg, evidence),
                               rules.signup_alerts(feed_signups(spark, data_dir), cfg))
 
 
-def fraud_alerts(spark: SparkSession, data_dir: str, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def fraud_alerts(spark: SparkSession, data_dir: str, cfg: RuleConfig = DEFAULT_RULES,
+                 evidence: bool = True) -> DataFrame:
     """The four rules over stored history: debit rules on stored transactions, signup rule on the feed."""
     debits = enrich.debits_from_stored(stored_debits(spark, data_dir))
-    return rules.union_alerts(rules.debit_alerts(debits, cfg),
+    return rules.union_alerts(rules.debit_alerts(debits, cfg, evidence),
                               rules.signup_alerts(feed_signups(spark, data_dir), cfg))
 
 

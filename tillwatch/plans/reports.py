@@ -74,7 +74,7 @@ def alert_counts_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts per UTC day and reason, to watch how the rules behave over time."""
-    return reports.daily_summary(batch_alerts(spark, data_dir))
+    return reports.daily_summary(alert_plans.feed_alerts(spark, data_dir, evidence=False))
 
 
 def top_alerted_users(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
@@ -97,7 +97,7 @@ def alert_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user with debits: debit behaviour and alert counts per rule from stored history."""
     return reports.risk_profile(decode_transactions(spark, data_dir),
-                                alert_plans.fraud_alerts(spark, data_dir))
+                                alert_plans.fraud_alerts(spark, data_dir, evidence=False))
 
 
 def signup_email_screen_approx(spark: SparkSession, data_dir: str) -> DataFrame:
