@@ -78,6 +78,13 @@ def test_passages_of_earlier_documents_go(spark):
     assert substring_dedup.drop_repeated_passages(table(spark, [])).count() == 0
 
 
+def test_words_lie_between_gaps(spark):
+    texts = ["", " ", "One", "--Two  three!", "\x00a\x7fb\n", "É1 日本,Z_z", "...", None]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").select(
+        "i", decontamination.words_of(F.col("text")).alias("w")).collect()
+    assert {r.i: r.w for r in got} == {0: [], 1: [], 2: ["one"], 3: ["two", "three"], 4: ["a", "b"], 5: ["É1", "日本", "z", "z"], 6: [], 7: []}
+
+
 def test_benchmark_phrases(spark):
     items = spark.createDataFrame([(1, " ".join(WORDS[20:32])), (1, " ".join(WORDS[20:32])), (2, "Tiny!"), (3, None), (4, "absent word")],
                                   "item_id long, text string")
