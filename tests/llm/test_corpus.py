@@ -144,6 +144,13 @@ def test_class_model_beats_single_words(spark):
     assert class_model.score_texts(table(spark, []), model).count() == 0
 
 
+def test_class_model_uses_the_word_before(spark):
+    texts = [(i, ["k k k near lamp", "far door"][i % 2]) for i in range(40)]
+    model = class_model.train_classes(table(spark, texts), context_words=2)
+    got = {r.doc_id: r.score for r in class_model.score_texts(table(spark, [(1, "near lamp"), (2, "near door")]), model).collect()}
+    assert got[1] > got[2] + 0.5  # "near" is no context word, but what follows it depends on it
+
+
 def test_quality_on_unseen_texts(spark):
     made = lambda i: " ".join(WORDS[(i * 7 + j) % 60] + ("%%%" if i % 2 else "") for j in range(30))
     docs = table(spark, [(i, made(i)) for i in range(80)] + [(90, None)])

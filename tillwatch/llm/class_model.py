@@ -4,9 +4,9 @@ Words are put into classes, and a text's probability is that of each word's
 class after the class before it, times the word's share of its class. Exchange
 clustering finds the classes: words move to the class that makes the corpus
 likelier, half of them in each round, until the rounds end. The most frequent
-words are exchanged on the counts of their pairs; they also serve as context,
-so a word's history is the last of them before it. Every other word is then
-exchanged among classes of its own, by the histories it was seen after.
+words are exchanged first, on the counts of their pairs. Every other word is
+then exchanged among classes of its own, by the last frequent words it was seen
+after. Once all words have a class, the classes of all neighbours are counted.
 
 Words are handled as 64-bit hashes. Word counts and classes stay in tables that
 are split by word; blocks of documents ask for their distinct words only.
@@ -23,9 +23,11 @@ from pyspark.sql import DataFrame, functions as F
 
 from tillwatch.llm.text import batches, hashed_words, shuffle_partitions, stored
 
-#: Classes of context words, and as many of all other words.
+#: Classes of context words, and as many of all other words; one more class stands for unseen words.
 CLASSES = 64
-#: How many of the most frequent words are context. All other words have a class too.
+UNSEEN = 2 * CLASSES
+KINDS = UNSEEN + 1
+#: How many of the most frequent words are context when classes are sought. The model counts every word as history.
 CONTEXT_WORDS = 20_000
 ROUNDS, REST_ROUNDS, BATCH = 8, 2, 2_000
 END = np.uint64(1)
@@ -72,22 +74,74 @@ def _weights(pairs: np.ndarray) -> np.ndarray:
     return np.log(pairs + 0.1) - np.log(pairs.sum(axis=0) + 1)
 
 
-def _pair_counts(rows: DataFrame, width: int) -> np.ndarray:
+def _pair_counts(rows: DataFrame, width: int, height: int = CLASSES) -> np.ndarray:
     """The sum of ``cell, n`` rows as a matrix of histories and classes; at most one row per cell reaches the driver."""
-    pairs = np.zeros(CLASSES * width)
+    pairs = np.zeros(height * width)
     for cell, n in rows.groupBy("cell").agg(F.sum("n")).collect():
         pairs[cell] = n
-    return pairs.reshape(CLASSES, width)
+    return pairs.reshape(height, width)
+
+
+def _blocks(docs: DataFrame, id_col: str, text_col: str, parts: int) -> DataFrame:
+    """``doc, text, block``: the texts dealt into blocks that look up their words together."""
+    return docs.select(F.col(id_col).alias("doc"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text")).withColumn(
+        "block", F.pmod(F.xxhash64("doc", "text"), F.lit(parts)))
+
+
+def _answers(source: DataFrame, table: DataFrame, parts: int) -> DataFrame:
+    """Per block, what the word table has on its distinct words."""
+    def ask(frame: pd.DataFrame) -> pd.DataFrame:
+        words = np.unique(np.concatenate([np.unique(tokens(frame["text"].iloc[i:i + BATCH].tolist())[0]) for i in range(0, len(frame), BATCH)]))
+        return _dealt(words % np.uint64(parts), words=words).assign(block=frame["block"].iloc[0])
+
+    def answer(asked: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
+        known, counts = _read(table["words"], np.uint64), _read(table["counts"], np.int64)
+        kinds, shares = _read(table["kinds"], np.uint8), _read(table["shares"], np.float32)
+        rows = []
+        for block, words in zip(asked["block"], asked["words"]):
+            words = np.frombuffer(words, np.uint64)
+            at = _rank(words, known) if len(known) else np.full(len(words), -1)
+            at = at[at >= 0]
+            rows.append((block, known[at].tobytes(), counts[at].tobytes(), kinds[at].tobytes(), shares[at].tobytes()))
+        return pd.DataFrame(rows, columns=["block", "words", "counts", "kinds", "shares"])
+
+    asked = source.groupBy("block").applyInPandas(ask, "part long, words binary, block long")
+    return asked.groupBy("part").cogroup(table.groupBy("part")).applyInPandas(
+        answer, "block long, words binary, counts binary, kinds binary, shares binary")
+
+
+def _known(answers: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """The sorted words of a block with their counts, classes and shares; those have a last entry for unseen words."""
+    known = _read(answers["words"], np.uint64)
+    order = np.argsort(known)
+    return known[order], *(np.append(_read(answers[c], kind)[order], kind(last)) for c, kind, last in (
+        ("counts", np.int64, 0), ("kinds", np.uint8, UNSEEN), ("shares", np.float32, 0)))
+
+
+def _neighbours(source: DataFrame, table: DataFrame, parts: int) -> np.ndarray:
+    """How often each class follows each class, over all tokens; words seen once also count as unseen words."""
+    def count(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        known, counts, kinds, _ = _known(answers)
+        cells = np.zeros(KINDS * KINDS, np.int64)
+        for i in range(0, len(texts), BATCH):
+            at = _rank(tokens(texts["text"].iloc[i:i + BATCH].tolist())[0], known)
+            kind, once = kinds[at].astype(np.int64), counts[at] == 1
+            before, once_before = np.roll(kind, 1), np.roll(once, 1)  # the last token is an end mark, as before the first
+            for rows, key in ((slice(None), before * KINDS + kind), (once, before * KINDS + UNSEEN),
+                              (once_before, UNSEEN * KINDS + kind), (once & once_before, np.full(len(kind), KINDS * KINDS - 1))):
+                cells += np.bincount(key[rows], minlength=KINDS * KINDS)
+        return pd.DataFrame({"cell": np.flatnonzero(cells), "n": cells[cells > 0]})
+
+    return _pair_counts(source.groupBy("block").cogroup(_answers(source, table, parts).groupBy("block")).applyInPandas(
+        count, "cell int, n long"), KINDS, KINDS)
 
 
 @dataclass
 class ClassModel:
-    """Word classes and counts (a table split by word), and the chance of each class after each history class."""
+    """Word classes and counts (a table split by word), and the chance of each class after each class."""
 
     words: DataFrame
     parts: int
-    context: np.ndarray
-    context_class: np.ndarray
     class_log: np.ndarray
     total: int
     distinct: int
@@ -129,7 +183,7 @@ def _exchange(pairs: DataFrame, size: int) -> np.ndarray:
     return classes
 
 
-def train_classes(docs: DataFrame, text_col: str = "text", context_words: int = CONTEXT_WORDS) -> ClassModel:
+def train_classes(docs: DataFrame, text_col: str = "text", context_words: int = CONTEXT_WORDS, id_col: str = "doc_id") -> ClassModel:
     """Learn word counts and classes from all texts; null texts count as empty."""
     parts = 2 * shuffle_partitions(docs.sparkSession)
     source = docs.select(F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
@@ -196,16 +250,14 @@ def train_classes(docs: DataFrame, text_col: str = "text", context_words: int =
         gather, "part long, words binary, after binary, counts binary"), JOB)
 
     def classify(frame: pd.DataFrame, weight: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The words of a part with their counts and classes, and the matrix of histories and classes; the last class stands for unseen words."""
+        """The words of a part with their counts and classes, and the matrix of histories and classes."""
         words, at = np.unique(_read(frame["words"], np.uint64), return_inverse=True)
         after, n = _read(frame["after"], np.uint8).astype(np.int64), _read(frame["counts"], np.uint32)
         profile = np.bincount(at * CLASSES + after, n, len(words) * CLASSES).reshape(-1, CLASSES)
         rank = _rank(words, context)
         kind = np.where(rank >= 0, context_class[rank], CLASSES + (profile @ weight).argmax(axis=1))
-        cells = np.zeros((2 * CLASSES + 1, CLASSES))
+        cells = np.zeros((2 * CLASSES, CLASSES))
         np.add.at(cells, kind, profile)
-        once = profile.sum(axis=1) == 1
-        cells[-1] = profile[once].sum(axis=0)
         return words, profile.sum(axis=1).astype(np.int64), kind.astype(np.int64), cells.T.ravel()
 
     weight = np.eye(CLASSES)
@@ -216,8 +268,8 @@ def train_classes(docs: DataFrame, text_col: str = "text", context_words: int =
                     found = classify(frame.iloc[i:i + 1], weight)[3]
                     yield pd.DataFrame({"cell": np.flatnonzero(found), "n": found[found > 0].astype(np.int64)})
 
-        joint = _pair_counts(seen.mapInPandas(cells, "cell int, n long"), 2 * CLASSES + 1)
-        used, weight = weight, _weights(joint[:, CLASSES:-1])
+        joint = _pair_counts(seen.mapInPandas(cells, "cell int, n long"), 2 * CLASSES)
+        used, weight = weight, _weights(joint[:, CLASSES:])
 
     class_total = np.maximum(joint.sum(axis=0), 1)
 
@@ -229,10 +281,11 @@ def train_classes(docs: DataFrame, text_col: str = "text", context_words: int =
                                     "shares": [np.log10(n / class_total[kind]).astype(np.float32).tobytes()]})
 
     words = stored(seen.mapInPandas(table, "part long, words binary, counts binary, kinds binary, shares binary"), JOB)
-    joint[:, -1] += 0.5  # an unseen word is possible after any history
-    overall = joint.sum(axis=0) + 1e-3
-    chance = (joint + 10 * overall / overall.sum()) / (joint.sum(axis=1, keepdims=True) + 10)
-    return ClassModel(words, parts, context, context_class, np.log10(chance), all_tokens, distinct)
+    follows = _neighbours(_blocks(docs, id_col, text_col, parts), words, parts)
+    follows[:, UNSEEN] += 0.5  # an unseen word is possible after any history
+    overall = follows[:UNSEEN].sum(axis=0) + 1e-3
+    chance = (follows + 10 * overall / overall.sum()) / (follows.sum(axis=1, keepdims=True) + 10)
+    return ClassModel(words, parts, np.log10(chance), all_tokens, distinct)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -242,49 +295,25 @@ def score_texts(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text
     ``base_score`` that of single words with one added to each count. Tokens of
     the training texts are known. Null texts are empty: an end alone.
     """
-    parts = model.parts
-    context, context_class, class_log = model.context, model.context_class, model.class_log
-    end, scale = int(np.searchsorted(context, END)), model.total + model.distinct + 1
-    source = docs.select(F.col(id_col).alias("doc"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text")).withColumn(
-        "block", F.pmod(F.xxhash64("doc", "text"), F.lit(parts)))
-
-    def ask(frame: pd.DataFrame) -> pd.DataFrame:
-        words = np.unique(np.concatenate([np.unique(tokens(frame["text"].iloc[i:i + BATCH].tolist())[0]) for i in range(0, len(frame), BATCH)]))
-        return _dealt(words % np.uint64(parts), words=words).assign(block=frame["block"].iloc[0])
-
-    def answer(asked: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-        known, counts = _read(table["words"], np.uint64), _read(table["counts"], np.int64)
-        kinds, shares = _read(table["kinds"], np.uint8), _read(table["shares"], np.float32)
-        rows = []
-        for block, words in zip(asked["block"], asked["words"]):
-            words = np.frombuffer(words, np.uint64)
-            at = _rank(words, known) if len(known) else np.full(len(words), -1)
-            at = at[at >= 0]
-            rows.append((block, known[at].tobytes(), counts[at].tobytes(), kinds[at].tobytes(), shares[at].tobytes()))
-        return pd.DataFrame(rows, columns=["block", "words", "counts", "kinds", "shares"])
-
-    asked = source.groupBy("block").applyInPandas(ask, "part long, words binary, block long")
-    answers = asked.groupBy("part").cogroup(model.words.groupBy("part")).applyInPandas(
-        answer, "block long, words binary, counts binary, kinds binary, shares binary")
+    class_log, scale = model.class_log, model.total + model.distinct + 1
+    source = _blocks(docs, id_col, text_col, model.parts)
+    answers = _answers(source, model.words, model.parts)
 
     def score(frame: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        known = _read(answers["words"], np.uint64)
-        order = np.argsort(known)
-        known = known[order]
-        counts, kinds, shares = (np.append(_read(answers[c], kind)[order], last) for c, kind, last in (
-            ("counts", np.int64, 0), ("kinds", np.uint8, 2 * CLASSES), ("shares", np.float32, 0)))  # the last entry is for unseen words
+        known, counts, kinds, shares = _known(answers)
         out = [pd.DataFrame({"doc": [], "n_tokens": [], "n_known": [], "base_score": [], "score": []})] if frame.empty else []
         for i in range(0, len(frame), BATCH):
             part = frame.iloc[i:i + BATCH]
             words, sizes = tokens(part["text"].tolist())
             at = _rank(words, known) if len(known) else np.full(len(words), -1)
-            before = context_class[_histories(_rank(words, context), end)]
+            kind = kinds[at]
+            before = np.roll(kind, 1)  # the last token is an end mark, as before the first
             starts = np.cumsum(sizes) - sizes
             each = lambda values: np.add.reduceat(values, starts)
             out.append(pd.DataFrame({
                 "doc": part["doc"].to_numpy(), "n_tokens": sizes, "n_known": each((at >= 0).astype(np.int64)),
                 "base_score": each(np.log10((counts[at] + 1) / scale)),
-                "score": each(class_log[before, kinds[at]] + shares[at].astype(np.float64))}))
+                "score": each(class_log[before, kind] + shares[at].astype(np.float64))}))
         return pd.concat(out)
 
     kind = docs.schema[id_col].dataType.simpleString()
