@@ -167,3 +167,12 @@ def test_replies_are_linked_through_quotes(spark):
     linked = quote_linking.link_quotes(spark.createDataFrame(mails, "id string, sent int, text string"), "id", "sent")
     assert rows(linked, "id", "conversation_id", "depth", "parent_id", "text") == [
         ("a", "a", 0, None, mails[0][2]), ("b", "a", 1, "a", "Fine."), ("c", "a", 2, "b", "Good!"), ("d", "d", 0, None, "No parent"), ("e", "e", 0, None, "")]
+
+
+def test_conversations_that_share_a_message_stay_apart(spark):
+    # Made-up mails.
+    mails = [("a", 1, "Hello"), ("b", 2, "> Hello\nYes"), ("c", 3, "Hello"), ("d", 4, "> Hello\nYes"), ("e", 5, "> > Hello\n> Yes\nGood"),
+             ("p", 1, "One"), ("q", 1, "Two"), ("r", 2, "> One\nok"), ("s", 2, "> Two\nok"), ("t", 3, "> > Two\n> ok\nbye"), ("u", 4, "> > ok\n> bye\nend")]
+    linked = quote_linking.link_quotes(spark.createDataFrame(mails, "id string, sent int, text string"), "id", "sent")
+    assert dict(rows(linked.where("parent_id is not null"), "id", "parent_id")) == {
+        "b": "a", "d": "c", "e": "d", "r": "p", "s": "q", "t": "s", "u": "t"}
