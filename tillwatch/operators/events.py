@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tillwatch.config import TRANSACTION_CREATED, USER_CREATED
 from tillwatch.functions import json_events as je
@@ -139,6 +139,19 @@ def since_offsets(feed: DataFrame, offsets: Mapping[int, int]) -> DataFrame:
     return feed.where(reduce(lambda a, b: a | b, parts, unknown))
 
 
+def delivery_watermarks(events: DataFrame, grace_ms: int = 0) -> DataFrame:
+    """Per topic and delivery period, the newest event time of earlier periods minus ``grace_ms``."""
+    newest = events.groupBy("topic", "period_ms").agg(F.max("created_ms").alias("_newest"))
+    earlier = Window.partitionBy("topic").orderBy("period_ms").rowsBetween(Window.unboundedPreceding, -1)
+    return newest.select("topic", "period_ms",
+                         (F.max("_newest").over(earlier) - F.lit(grace_ms)).alias("watermark_ms"))
+
+
+def delivery_period(trigger_ms: int) -> Column:
+    """The start of the period of broker append time that a record was delivered in."""
+    return (F.floor(F.unix_millis("timestamp") / F.lit(trigger_ms)) * F.lit(trigger_ms)).cast("long").alias("period_ms")
+
+
 def late_by_delivery_hour(transaction_feed: DataFrame, user_feed: DataFrame, grace_ms: int = 0,
                           trigger_ms: int = 3_600_000) -> DataFrame:
     """Per topic and delivery period, the events a watermarked stream would drop as late.
@@ -153,12 +166,8 @@ def late_by_delivery_hour(transaction_feed: DataFrame, user_feed: DataFrame, gra
     """
     checkpoint_root(transaction_feed.sparkSession)
     ev = decoded_events(transaction_feed, user_feed).dropDuplicates(POSITION)
-    period = F.floor(F.unix_millis("timestamp") / F.lit(trigger_ms)) * F.lit(trigger_ms)
-    ev = ev.select("topic", period.cast("long").alias("period_ms"), "created_ms").checkpoint(eager=True)
-    newest = ev.groupBy("topic", "period_ms").agg(F.max("created_ms").alias("_newest"))
-    earlier = Window.partitionBy("topic").orderBy("period_ms").rowsBetween(Window.unboundedPreceding, -1)
-    marks = newest.select("topic", "period_ms",
-                          (F.max("_newest").over(earlier) - F.lit(grace_ms)).alias("watermark_ms"))
+    ev = ev.select("topic", delivery_period(trigger_ms), "created_ms").checkpoint(eager=True)
+    marks = delivery_watermarks(ev, grace_ms)
     late = F.col("created_ms") <= F.col("watermark_ms")
     return ev.join(marks, ["topic", "period_ms"]).groupBy("topic", "period_ms", "watermark_ms").agg(
         F.count(F.lit(1)).alias("events"),
@@ -168,6 +177,16 @@ def late_by_delivery_hour(transaction_feed: DataFrame, user_feed: DataFrame, gra
              F.timestamp_millis("watermark_ms").alias("watermark"), "max_behind_ms")
 
 
+def late_events(transaction_feed: DataFrame, user_feed: DataFrame, grace_ms: int = 0,
+                trigger_ms: int = 3_600_000) -> DataFrame:
+    """The decoded events that ``late_by_delivery_hour`` counts as late, with the watermark each one missed."""
+    checkpoint_root(transaction_feed.sparkSession)
+    ev = decode_transaction_events(transaction_feed).unionByName(decode_user_events(user_feed), allowMissingColumns=True)
+    ev = ev.select(delivery_period(trigger_ms), "topic", "event_id", "transaction_id", "email", "ip_address",
+                   "event_time", "created_ms").checkpoint(eager=True)
+    return ev.join(delivery_watermarks(ev, grace_ms), ["topic", "period_ms"]).where("created_ms <= watermark_ms")
+
+
 def end_offsets(feed: DataFrame) -> DataFrame:
     """The position following the last record of each partition."""
     return feed.groupBy("partition").agg((F.max("offset") + 1).alias("offset"))
