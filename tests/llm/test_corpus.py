@@ -78,6 +78,12 @@ def test_passages_of_earlier_documents_go(spark):
     assert substring_dedup.drop_repeated_passages(table(spark, [])).count() == 0
 
 
+def test_windows_that_share_a_half_have_labels_of_their_own():
+    text = " ".join(f"same w{i}" for i in range(400_000)).encode()
+    label = substring_dedup.windows([text], 2)[3]
+    assert len(np.unique(label)) == len(label) == 799_999
+
+
 def test_words_lie_between_gaps(spark):
     texts = ["", " ", "One", "--Two  three!", "\x00a\x7fb\n", "É1 日本,Z_z", "...", None]
     got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").select(

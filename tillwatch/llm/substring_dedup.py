@@ -3,8 +3,8 @@
 Every word starts a suffix. Suffixes are dealt into groups by their first word;
 where that makes too large a group, by their first two, four, eight or all words
 of a window. Each group is small enough for one task, which builds its part of
-the tree: suffixes are sorted by the labels of their first and second half of a
-window, and equal neighbours meet in an inner node as deep as the window. Such a
+the tree: suffixes are sorted by the label of their first window, a 64-bit hash of
+all its words, and equal neighbours meet in an inner node as deep as the window. Such a
 node is a repeated passage; all suffixes below it but those of its smallest
 document are sent back, and overlapping windows join to maximal repeats.
 
@@ -50,10 +50,7 @@ def windows(texts: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np
     words, counts = hashed_words(texts)
     ends = np.repeat(np.cumsum(counts), counts)
     starts = np.flatnonzero(np.arange(len(words)) + window <= ends)
-    half = window // 2
-    head, tail = sequence_hashes(words, half, 1) if half else words, sequence_hashes(words, window - half, 2)
-    low = np.uint64(32)
-    return words, counts, starts, (head[starts] >> low << low) | (tail[starts + half] >> low)
+    return words, counts, starts, sequence_hashes(words, window)[starts]
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
