@@ -1,12 +1,11 @@
-"""Remove passages that an earlier document already has, with suffix trees partitioned by prefix.
+"""Remove passages that an earlier document already has, with word windows partitioned by prefix.
 
-Every word starts a suffix. Suffixes are dealt into groups by their first word;
-where that makes too large a group, by their first two, four, eight or all words
-of a window. Each group is small enough for one task, which builds its part of
-the tree: suffixes are sorted by the label of their first window, a 64-bit hash of
-all its words, and equal neighbours meet in an inner node as deep as the window. Such a
-node is a repeated passage; all suffixes below it but those of its smallest
-document are sent back, and overlapping windows join to maximal repeats.
+Every word with enough words after it starts a window. Windows are dealt into
+groups by their first word; where that makes too large a group, by their first
+two, four, eight or all words. Each group is small enough for one task, which
+sorts its windows by their label, a 64-bit hash of all their words. Equal labels
+are a repeated passage; all its windows but those of its smallest document are
+sent back, and where they overlap, the whole stretch is removed.
 
 A passage in very many documents does not crowd its group: each batch of
 documents sends a window once, for its smallest document.
@@ -109,15 +108,15 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
                                     for a, b in zip(cuts, [*cuts[1:], len(to)]) for part in [np.sort(rows[a:b])]],
                                    columns=["grp", "known", "labels", "docs"])
 
-    def subtree(frame: pd.DataFrame) -> pd.DataFrame:
+    def repeated(frame: pd.DataFrame) -> pd.DataFrame:
         """The windows of one group that a smaller document has, packed by the block of their document."""
         known, new = frame[frame["known"]], frame[~frame["known"]]
         labels, docs = _joined(new)
         order = np.lexsort((docs, labels))
         labels, docs = labels[order], docs[order]
-        node = np.cumsum(np.concatenate([[True], labels[1:] != labels[:-1]])[:len(labels)]) - 1
-        smallest = docs[np.flatnonzero(np.diff(node, prepend=-1))]
-        again = docs != smallest[node] if len(node) else np.empty(0, bool)
+        passage = np.cumsum(np.concatenate([[True], labels[1:] != labels[:-1]])[:len(labels)]) - 1
+        smallest = docs[np.flatnonzero(np.diff(passage, prepend=-1))]
+        again = docs != smallest[passage] if len(passage) else np.empty(0, bool)
         labels, docs = (np.concatenate(pair) for pair in zip((labels[again], docs[again]), _joined(known)))
         block = docs % groups
         order = np.lexsort((docs, block))
@@ -126,7 +125,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
                              for a, b in zip(cuts, [*cuts[1:], len(order)]) for part in [order[a:b]]], columns=["block", "labels", "docs"])
 
     repeats = source.mapInPandas(deal, "grp int, known boolean, labels binary, docs binary").groupBy("grp").applyInPandas(
-        subtree, "block int, labels binary, docs binary")
+        repeated, "block int, labels binary, docs binary")
 
     def clean(texts: pd.DataFrame, repeats: pd.DataFrame) -> pd.DataFrame:
         gone: dict[int, list[np.ndarray]] = {}
