@@ -31,8 +31,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    found = decontamination.contamination(docs, queries.table(spark, sf_dir, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text")))  # never null, and apart for rows that share an id
+    found = decontamination.contamination(keyed, queries.table(spark, sf_dir, "benchmark"), id_col="key").where("contaminated").select("key")
+    return keyed.join(found, "key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

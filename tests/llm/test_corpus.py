@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillwatch.llm import (class_model, components, decontamination, exact_search, line_dedup, near_dedup, packing, quality,
                            quote_linking, substring_dedup, token_counts)
 
@@ -103,6 +104,14 @@ def test_benchmark_phrases(spark):
     assert rows(near, "doc", "exact") == [(1, False), (2, True)]
 
 
+def test_benchmark_phrases_in_documents_without_an_id(spark, tmp_path):
+    spark.createDataFrame([(1, "two words")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = table(spark, [(None, "here two words lie"), (None, "clean"), (1, "two words"), (2, "words two")])
+    found = decontamination.contamination(docs, spark.read.parquet(str(tmp_path / "benchmark.parquet")))
+    assert rows(found, "doc_id", "n_words", "contaminated") == [(1, 2, True), (2, 2, False), (None, 1, False), (None, 4, True)]
+    assert rows(corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)), "doc_id", "text") == [(2, "words two"), (None, "clean")]
+
+
 def test_highest_products(spark):
     vectors = [(i, [float(i % 5), 1.0]) for i in range(0, 60)] + [(60, None), (80, [float("nan"), 1.0]), (100, [None, 1.0])]
     data = spark.createDataFrame(vectors, "vec_id long, embedding array<float>")

@@ -69,7 +69,8 @@ def find_phrases(docs: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFram
     lead = aligned.where("rank = 1").select(*key, "length", "place", "first", "around")
     second = aligned.where("rank = 2").select("phrase", "doc", "mark", F.explode(
         F.sequence(F.col("start") - slop, F.col("start") + slop)).alias("start")).distinct()
-    both = lead.where("length > 1").join(second, key).unionByName(lead.where("length = 1"))
+    same = F.expr("a.phrase = b.phrase and a.doc <=> b.doc and a.mark = b.mark and a.start = b.start")
+    both = lead.where("length > 1").alias("a").join(second.alias("b"), same, "left_semi").unionByName(lead.where("length = 1"))
     word = lambda i: F.get(F.split("phrase", " "), i)
     at = lambda i: F.col("start") + 2 - F.col("first") + i  # where the phrase's word i lies in the words around
     exact = F.array_join(F.slice("around", F.greatest(at(F.lit(0)), F.lit(1)), F.col("length")), " ") == F.col("phrase")
