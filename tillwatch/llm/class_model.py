@@ -17,11 +17,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+from math import ceil, sqrt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from tillwatch.llm.text import batches, hashed_words, shuffle_partitions, stored
+from tillwatch.llm.text import batches, hashed_words, stored
 
 #: Classes of context words, and as many of all other words; one more class stands for unseen words.
 CLASSES = 64
@@ -30,6 +32,7 @@ KINDS = UNSEEN + 1
 #: How many of the most frequent words are context when classes are sought. The model counts every word as history.
 CONTEXT_WORDS = 20_000
 ROUNDS, REST_ROUNDS, BATCH = 8, 2, 2_000
+BLOCK_BYTES = 8_000_000
 END = np.uint64(1)
 JOB = "class-model"
 
@@ -40,6 +43,10 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, np.cumsum(counts), END), counts + 1
 
 
+def _text_bytes(docs: DataFrame, text_col: str) -> int:
+    return docs.agg(F.coalesce(F.sum(F.octet_length(F.col(text_col).cast("string"))), F.lit(0))).first()[0]
+
+
 def _rank(words: np.ndarray, context: np.ndarray) -> np.ndarray:
     """The place of each word among the sorted context words, or -1."""
     at = np.minimum(np.searchsorted(context, words), len(context) - 1)
@@ -82,10 +89,11 @@ def _pair_counts(rows: DataFrame, width: int, height: int = CLASSES) -> np.ndarr
     return pairs.reshape(height, width)
 
 
-def _blocks(docs: DataFrame, id_col: str, text_col: str, parts: int) -> DataFrame:
-    """``doc, text, block``: the texts dealt into blocks that look up their words together."""
+def _blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc, text, block``: the texts dealt into blocks of like size that look up their words together."""
+    blocks = 1 + _text_bytes(docs, text_col) // BLOCK_BYTES
     return docs.select(F.col(id_col).alias("doc"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text")).withColumn(
-        "block", F.pmod(F.xxhash64("doc", "text"), F.lit(parts)))
+        "block", F.pmod(F.xxhash64("doc", "text"), F.lit(blocks)))
 
 
 def _answers(source: DataFrame, table: DataFrame, parts: int) -> DataFrame:
@@ -159,7 +167,7 @@ def _exchange(pairs: DataFrame, size: int) -> np.ndarray:
 
     for turn in range(ROUNDS):
         def count(frames: Iterator[pd.DataFrame], classes: np.ndarray = classes) -> Iterator[pd.DataFrame]:
-            for frame in frames:
+            for frame in batches(frames, 1):
                 words, before = profile(frame, 0, classes)
                 cells = np.zeros((CLASSES, CLASSES))
                 np.add.at(cells, classes[words], before)
@@ -170,7 +178,7 @@ def _exchange(pairs: DataFrame, size: int) -> np.ndarray:
         before_weight, after_weight = _weights(joint), _weights(joint.T)
 
         def move(frames: Iterator[pd.DataFrame], classes: np.ndarray = classes, turn: int = turn) -> Iterator[pd.DataFrame]:
-            for frame in frames:
+            for frame in batches(frames, 1):
                 gain: dict[int, np.ndarray] = {}
                 for side, weight in ((0, before_weight), (1, after_weight)):
                     for word, row in zip(*(lambda w, p: (w.tolist(), p @ weight))(*profile(frame, side, classes))):
@@ -185,7 +193,10 @@ def _exchange(pairs: DataFrame, size: int) -> np.ndarray:
 
 def train_classes(docs: DataFrame, text_col: str = "text", context_words: int = CONTEXT_WORDS, id_col: str = "doc_id") -> ClassModel:
     """Learn word counts and classes from all texts; null texts count as empty."""
-    parts = 2 * shuffle_partitions(docs.sparkSession)
+    # Texts grow faster than their vocabulary. Parts that grow with the root keep requests, one per block and part, few.
+    text_bytes = _text_bytes(docs, text_col)
+    parts = 4 + ceil(sqrt(text_bytes / 1_000_000))
+    pair_parts = min(1 + text_bytes // 3_000_000, 1024)  # there are at most context_words ** 2 pairs
     source = docs.select(F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -218,13 +229,13 @@ def train_classes(docs: DataFrame, text_col: str = "text", context_words: int =
             rank = rank[rank >= 0]
             for side, key in enumerate((rank * size + before, before * size + rank)):
                 key, n = np.unique(key, return_counts=True)
-                yield _dealt(key // size % parts, keys=key, counts=n).assign(side=side)
+                yield _dealt(key // size % pair_parts, keys=key, counts=n.astype(np.uint32)).assign(side=side)
 
     def join_pairs(frame: pd.DataFrame) -> pd.DataFrame:
         out = {"part": frame["part"].iloc[:1].to_numpy()}
         for side in (0, 1):
             rows = frame[frame["side"] == side]
-            key, n = _summed(_read(rows["keys"], np.int64), _read(rows["counts"], np.int64))
+            key, n = _summed(_read(rows["keys"], np.int64), _read(rows["counts"], np.uint32))
             out |= {f"pair{side}": [key.tobytes()], f"n{side}": [n.tobytes()]}
         return pd.DataFrame(out)
 
@@ -281,7 +292,7 @@ def train_classes(docs: DataFrame, text_col: str = "text", context_words: int =
                                     "shares": [np.log10(n / class_total[kind]).astype(np.float32).tobytes()]})
 
     words = stored(seen.mapInPandas(table, "part long, words binary, counts binary, kinds binary, shares binary"), JOB)
-    follows = _neighbours(_blocks(docs, id_col, text_col, parts), words, parts)
+    follows = _neighbours(_blocks(docs, id_col, text_col), words, parts)
     follows[:, UNSEEN] += 0.5  # an unseen word is possible after any history
     overall = follows[:UNSEEN].sum(axis=0) + 1e-3
     chance = (follows + 10 * overall / overall.sum()) / (follows.sum(axis=1, keepdims=True) + 10)
@@ -296,7 +307,7 @@ def score_texts(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text
     the training texts are known. Null texts are empty: an end alone.
     """
     class_log, scale = model.class_log, model.total + model.distinct + 1
-    source = _blocks(docs, id_col, text_col, model.parts)
+    source = _blocks(docs, id_col, text_col)
     answers = _answers(source, model.words, model.parts)
 
     def score(frame: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:

@@ -26,7 +26,9 @@ from tillwatch.llm.token_counts import byte_symbols
 
 CAPACITY = 2048
 TOKENIZER = "word_bpe_49k.json"
-BATCH, REMEMBERED = 500, 400_000
+BATCH = 500
+#: Bound on the characters and token ids of remembered words, counting 24 for each word's own cost.
+REMEMBERED = 10_000_000
 #: The tokenizer's own split pattern.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: Texts of these characters alone need no Unicode normalisation, and every library splits them alike.
@@ -41,6 +43,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.symbols = {byte: symbol for symbol, byte in byte_symbols().items()}
         self.words: dict[str, bytes] = {}
+        self.size = 0
 
     def _word(self, word: str) -> bytes:
         merged = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.symbols))
@@ -54,9 +57,12 @@ class WordTokenizer:
         try:
             return b"".join(map(self.words.__getitem__, words))
         except KeyError:
-            if len(self.words) > REMEMBERED:
+            if self.size > REMEMBERED:
                 self.words.clear()
-            self.words.update((word, self._word(word)) for word in set(words).difference(self.words))
+                self.size = 0
+            new = {word: self._word(word) for word in set(words).difference(self.words)}
+            self.words.update(new)
+            self.size += sum(24 + len(word) + len(ids) // 4 for word, ids in new.items())
             return b"".join(map(self.words.__getitem__, words))
 
 

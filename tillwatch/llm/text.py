@@ -49,33 +49,46 @@ def _byte_values(lower: bool) -> np.ndarray:
 
 _VALUES = {lower: _byte_values(lower) for lower in (False, True)}
 _BASE = 0x5851F42D4C957F2D
-_POWERS = [np.empty(0, np.uint64), np.empty(0, np.uint64)]
+#: Bytes hashed in one step, which bounds the memory of a step however long the texts are.
+STEP = 1 << 18
 
 
-def _powers(size: int) -> list[np.ndarray]:
-    """Powers of the base and of its inverse modulo 2^64."""
-    if len(_POWERS[0]) < size:
-        for i, factor in enumerate((_BASE, pow(_BASE, -1, 2 ** 64))):
-            steps = np.full(size, np.uint64(factor))
-            steps[0] = 1
-            _POWERS[i] = np.cumprod(steps)
-    return _POWERS
+def _powers(factor: int) -> np.ndarray:
+    """The powers of a factor modulo 2^64, from its 0th to that of a whole step."""
+    steps = np.full(STEP + 1, np.uint64(factor))
+    steps[0] = 1
+    return np.cumprod(steps)
+
+
+_POWERS, _INVERSES = _powers(_BASE), _powers(pow(_BASE, -1, 2 ** 64))
 
 
 def hashed_words(texts: Sequence[bytes], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words between ASCII blanks, text after text, and the word count of each text.
 
     A word's hash is a polynomial over its bytes, read off running sums, so all
-    words of a batch are hashed by a few array operations.
+    words of a step are hashed by a few array operations. A word that goes on
+    in the next step is continued there.
     """
     data = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
-    values = _VALUES[lower][data]
-    power, inverse = _powers(len(data))
-    sums = np.cumsum(values * power[:len(data)])
-    edge = np.flatnonzero(np.diff(values != 0))  # the last byte before a word, then the last byte of the word
-    before, last = edge[::2], edge[1::2]
-    starts = np.cumsum([1, *(len(t) + 1 for t in texts)])
-    return mix((sums[last] - sums[before]) * inverse[before]), np.diff(np.searchsorted(before, starts - 1))
+    hashes, begins, open_bytes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+    for at in range(0, len(data), STEP):
+        values = _VALUES[lower][data[at:at + STEP]]
+        edge = np.flatnonzero(np.diff(values != 0, prepend=False, append=False))
+        begin, end = edge[::2], edge[1::2]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _POWERS[:len(values)])])
+        found = (sums[end] - sums[begin]) * _INVERSES[begin]
+        length = int(end[-1] - begin[-1]) if len(end) and end[-1] == len(values) else 0
+        if open_bytes and len(begin) and begin[0] == 0:
+            hashes[-1][-1:] += found[:1] * np.uint64(pow(_BASE, open_bytes, 2 ** 64))
+            length += open_bytes if len(begin) == 1 and length else 0
+            found, begin = found[1:], begin[1:]
+        open_bytes = length
+        if len(found):
+            hashes.append(found)
+            begins.append(begin + at)
+    starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    return mix(np.concatenate(hashes)), np.diff(np.searchsorted(np.concatenate(begins), starts))
 
 
 def sequence_hashes(words: np.ndarray, size: int, seed: int = 0) -> np.ndarray:

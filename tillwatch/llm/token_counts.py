@@ -20,7 +20,8 @@ from pyspark.sql import Column, functions as F
 TOKENIZER = "byte_bpe_50k.json"
 #: The split pattern of byte-level tokenizers.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-REMEMBERED = 500_000
+#: Bound on the characters of remembered words, counting 24 for each word's own cost.
+REMEMBERED = 15_000_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -35,6 +36,7 @@ class TokenCounter(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self.size = 0
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         symbols = byte_symbols()
@@ -46,8 +48,10 @@ class TokenCounter(dict):
         self.added = regex.compile("|".join(added)) if added else None
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED:
+        if self.size >= REMEMBERED:
             self.clear()
+            self.size = 0
+        self.size += 24 + len(word)
         value = self[word] = self.merge(word.encode())
         return value
 
