@@ -28,7 +28,7 @@ CAPACITY = 2048
 TOKENIZER = "word_bpe_49k.json"
 BATCH = 500
 #: Bound on the characters and token ids of remembered words, counting 24 for each word's own cost.
-REMEMBERED = 10_000_000
+REMEMBERED = 14_000_000
 #: The tokenizer's own split pattern.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: Texts of these characters alone need no Unicode normalisation, and every library splits them alike.

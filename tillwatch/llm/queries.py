@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tillwatch.llm import (class_model, decontamination, exact_search, line_dedup, near_dedup, packing, quality,
+from tillwatch.llm import (class_model, decontamination, exact_search, line_dedup, near_dedup, packing, pieces, quality,
                            substring_dedup, token_counts)
 from tillwatch.session import ship_package
 
@@ -83,6 +83,13 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "over_limit", F.col("n_tokens") > 512)
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many pieces it has, and digests of their ids and of the text decoded from them."""
+    found = pieces.encode_texts(table(spark, data_dir, "documents"), tokenizer_file(pieces.TOKENIZER))
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words it had and lost to earlier documents, and a digest of what is left."""
     cleaned = substring_dedup.drop_repeated_passages(table(spark, data_dir, "documents"))
