@@ -106,7 +106,7 @@ MODEL = os.path.join(os.environ["TOKENIZER_DIR"], pieces.TOKENIZER)
 @given(st.text(alphabet=st.sampled_from("abcthe THE'sé1² \n\t日▁<s>0x4ﬁ\x00"), max_size=60), st.lists(st.integers(0, 600), max_size=12))
 def test_pieces_equal_the_library(text, ids):
     codec = pieces.piece_codec(MODEL)
-    assert codec.encode(text).tolist() == codec.library.encode(text)
+    assert codec.encode([text], check=True)[0].tolist() == codec.library.encode(text)
     assert codec.decode(ids) == codec.library.decode(ids)
 
 

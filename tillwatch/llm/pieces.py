@@ -62,14 +62,19 @@ class PieceCodec(dict):
         self.opening = {i for piece, i in self.ids.items() if piece[0] == BLANK}
         self.size = 0
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.merge(BLANK + word), np.int32).tobytes()
+    def learn(self, words: set[str], check: bool = False) -> None:
+        """Remember the ids of new words. With ``check``, the library must encode each of them alike."""
         if self.size > REMEMBERED:
             self.clear()
             self.size = 0
-        self.size += 24 + len(word) + len(ids) // 4
-        self[word] = ids
-        return ids
+        found = {word: self.merge(BLANK + word) for word in words}
+        if check:
+            listed = [word for word in found if word]  # the library gives an empty text no blank
+            for word, ids in zip(listed, self.library.encode(listed, num_threads=1)):
+                if ids != found[word]:
+                    raise ValueError(f"the sentencepiece library encodes this word otherwise: {word[:200]!r}")
+        self.update((word, np.array(ids, np.int32).tobytes()) for word, ids in found.items())
+        self.size += sum(24 + len(word) + len(ids) for word, ids in found.items())
 
     def merge(self, word: str) -> list[int]:
         """The ids of one word."""
@@ -98,10 +103,15 @@ class PieceCodec(dict):
             found += [known] if known is not None else [self.byte_ids[byte] for byte in piece.encode()]
         return found
 
-    def encode(self, text: str) -> np.ndarray:
-        text = self.library.normalize(text)
-        words = WORDS.findall(text) if BLANK * 2 in text else text.split(BLANK)[1:]
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
+    def encode(self, texts: Sequence[str], check: bool = False) -> list[np.ndarray]:
+        """The ids of each text, merging the words that are new to this batch together."""
+        rows = []
+        for text in map(self.library.normalize, texts):
+            rows.append(WORDS.findall(text) if BLANK * 2 in text else text.split(BLANK)[1:])
+        new = set().union(*rows)
+        if self.size > REMEMBERED or not new <= self.keys():
+            self.learn(new if self.size > REMEMBERED else new.difference(self), check)
+        return [np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32) for words in rows]
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of some ids, without the blank that encoding puts before the first word."""
@@ -126,8 +136,8 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     """Per row: its id, the ``ids`` of its text and the text ``decoded`` from them.
 
     A null text is empty and has no ids. With ``check``, the sentencepiece
-    library encodes and decodes every batch too, and the job stops at the first
-    text for which it gives anything else.
+    library encodes the new words of every batch too, every decoded text is held
+    against its source, and the job stops at the first difference.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = piece_codec(tokenizer)
@@ -135,13 +145,10 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
             for at in range(0, len(batch), BATCH):
                 part = batch.slice(at, BATCH)
                 texts = part.column(1).to_pylist()
-                rows = [codec.encode(text) for text in texts]
+                rows = codec.encode(texts, check)
                 decoded = [codec.decode(row.tolist()) for row in rows]
-                if check:
-                    theirs = codec.library.encode(texts, num_threads=1)
-                    for text, row, back, ids in zip(texts, rows, decoded, theirs):
-                        if row.tolist() != ids or back != codec.library.decode(ids):
-                            raise ValueError(f"the sentencepiece library encodes or decodes this text otherwise: {text[:200]!r}")
+                if check and any(text != back and codec.library.normalize(text).replace(BLANK, " ")[1:] != back for text, back in zip(texts, decoded)):
+                    raise ValueError("a text is not what its ids decode to")
                 ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(ends, np.concatenate(rows))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids, pa.array(decoded, pa.string())], ["id", "ids", "decoded"])
