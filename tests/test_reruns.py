@@ -30,10 +30,10 @@ def test_failed_write_of_a_batch_is_redone(spark, tmp_path):
 @pytest.mark.parametrize("text, good", [
     ('{"id": "a"}', True), (' {"id": null} ', True), ("{}", True), ("{'id': 'a'}", False), ('{"id": "a"} x', False),
     ('{"id": "a"}{"id": "b"}', False), ('{"id": "a"},{"id": "b"}', False), ('[{"id": "a"}]', False), ('{"id": NaN}', False),
-    ("null", False), ("7", False), ("", False), ('{"id": "a"', False)])
+    ('{"id":"a"}]', False), ('{"id":"a"}] x', False), ('{"id":"a"}],[', False), ("null", False), ("7", False), ("", False), ('{"id": "a"', False)])
 def test_only_one_json_object_is_accepted(spark, text, good):
-    row = spark.createDataFrame([(text,)], "value string").select(je.is_object(je.parse_envelope(F.col("value"), ["id"])))
-    assert row.first()[0] is good
+    row = spark.createDataFrame([(text,)], "value string").transform(je.with_envelope, ["id"])
+    assert row.select(je.is_object(F.col("_env"))).first()[0] is good
 
 
 def test_posting_twice_stores_each_transaction_once(spark, tmp_path):
@@ -55,6 +55,18 @@ def test_relay_sends_nothing_again_after_a_stop_before_the_snapshot(spark, tmp_p
     assert spark.read.parquet(str(tmp_path / "snapshot")).where("published").count() == 2
 
 
+def test_relay_sends_every_row_after_a_failed_first_write(spark, tmp_path):
+    schema = "id string, created_at long, payload string, topic string, key string, published boolean"
+    rows = [(f"e{i}", i, "{}", "user-events", None, False) for i in range(4)]
+    broken = spark.createDataFrame(rows, schema).repartition(2).withColumn("payload", F.when(F.col("id") != "e3", F.col("payload")).otherwise(
+        F.raise_error(F.lit("made-up failure")).cast("string")))
+    feeds = str(tmp_path / "feeds")
+    with pytest.raises(Exception, match="made-up failure"):
+        outbox.relay(spark, broken, feeds, str(tmp_path / "lost"))
+    sent = outbox.relay(spark, spark.createDataFrame(rows, schema), feeds, str(tmp_path / "snapshot"))
+    assert sorted(row.id for row in sent.collect()) == ["e0", "e1", "e2", "e3"]
+
+
 def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", _jsc=SimpleNamespace(sc=lambda: SimpleNamespace(
         getCheckpointDir=lambda: SimpleNamespace(isDefined=lambda: False))))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 TRANSACTION_EVENT_FIELDS = ("id", "created_at", "event", "transactionId", "accountId", "userId")
 USER_EVENT_FIELDS = ("id", "created_at", "event", "email", "ipAddress")
@@ -25,16 +25,20 @@ NO_TRANSACTION_ID = "NO_TRANSACTION_ID"
 BAD_TIME = "BAD_TIME"
 
 
-def parse_envelope(value: Column, fields: Sequence[str]) -> Column:
-    """Parse a JSON object into a struct of VARIANT fields; any other text gives null.
+def with_envelope(records: DataFrame, fields: Sequence[str], value: str = "value", name: str = "_env") -> DataFrame:
+    """The records with their parsed JSON object: a struct of VARIANT fields, null for any other text.
 
-    The value is read as the only element of an array, so text after the
-    object, a second object and an array are told apart from one object.
+    The value is read as the first of two array elements. The second holds the
+    value's length, so text after the object, a second object and an array are
+    told apart from one object. The parsed array passes through ``explode``,
+    which keeps the planner from parsing again for every field that is read.
     """
-    ddl = "ARRAY<STRUCT<" + ", ".join(f"`{f}`: VARIANT" for f in fields) + ">>"
-    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), ddl,
-                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    ddl = "ARRAY<STRUCT<" + ", ".join(f"`{f}`: VARIANT" for f in fields) + ", `__end`: BIGINT>>"
+    text = F.concat(F.lit("["), F.col(value), F.lit(',{"__end":'), F.length(value), F.lit("}]"))
+    parsed = F.from_json(text, ddl, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = (F.size("_parsed") == 2) & (F.get("_parsed", F.lit(1))["__end"] == F.length(value))
+    return records.select("*", F.explode(F.array(parsed)).alias("_parsed")).withColumn(
+        name, F.when(whole, F.get("_parsed", F.lit(0)))).drop("_parsed")
 
 
 def is_object(env: Column) -> Column:

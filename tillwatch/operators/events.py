@@ -25,8 +25,7 @@ def ingest_transaction_feed(feed: DataFrame) -> DataFrame:
 
     The raw ``value`` is kept so rejected records can be quarantined as landed.
     """
-    env = je.parse_envelope(F.col("value"), je.TRANSACTION_EVENT_FIELDS)
-    parsed = feed.select("topic", "partition", "offset", "timestamp", "value", env.alias("_env"))
+    parsed = je.with_envelope(feed.select("topic", "partition", "offset", "timestamp", "value"), je.TRANSACTION_EVENT_FIELDS)
     st = je.status(F.col("_env"), TRANSACTION_CREATED, require_transaction_id=True)
     ok = F.col("status") == F.lit(je.OK)
     e = F.col("_env")
@@ -42,8 +41,7 @@ def ingest_transaction_feed(feed: DataFrame) -> DataFrame:
 
 def ingest_user_feed(feed: DataFrame) -> DataFrame:
     """One row per user feed record with its status and, when OK, the typed event fields."""
-    env = je.parse_envelope(F.col("value"), je.USER_EVENT_FIELDS)
-    parsed = feed.select("topic", "partition", "offset", "timestamp", "value", env.alias("_env"))
+    parsed = je.with_envelope(feed.select("topic", "partition", "offset", "timestamp", "value"), je.USER_EVENT_FIELDS)
     st = je.status(F.col("_env"), USER_CREATED, require_transaction_id=False)
     ok = F.col("status") == F.lit(je.OK)
     e = F.col("_env")
@@ -73,16 +71,14 @@ def decode_user_events(feed: DataFrame) -> DataFrame:
 
 def route_by_event_type(feed: DataFrame, event_name: str) -> DataFrame:
     """Keep the records whose ``event`` tag is exactly ``event_name``; no other field is read."""
-    env = je.parse_envelope(F.col("value"), ("event",))
-    return (feed.where(je.event_tag(env) == F.lit(event_name))
+    return (je.with_envelope(feed, ("event",)).where(je.event_tag(F.col("_env")) == F.lit(event_name))
             .select("topic", "partition", "offset", "value"))
 
 
 def event_census(feeds: list[DataFrame]) -> DataFrame:
     """Records and distinct event ids per (topic, event tag), each landed position counted once."""
     env = F.col("_env")
-    tagged = [f.select("topic", "partition", "offset",
-                       je.parse_envelope(F.col("value"), ("id", "event")).alias("_env"))
+    tagged = [je.with_envelope(f.select("topic", "partition", "offset", "value"), ("id", "event"))
               .select("topic", "partition", "offset", je.event_tag(env).alias("event_tag"),
                       F.when(je.is_object(env), je.string_value(env["id"])).alias("event_id"))
               for f in feeds]

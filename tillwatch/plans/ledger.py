@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillwatch.config import TRANSACTION_CREATED, TRANSACTION_TOPIC
 from tillwatch.functions.ids import uuid_from
-from tillwatch.operators import ledger, outbox
+from tillwatch.operators import ledger, posting
 from tillwatch.session import new_run_dir
 from tillwatch.sources.tables import read_table
 
@@ -80,28 +79,13 @@ def transaction_posting_job(spark: SparkSession, data_dir: str, out_dir: str | N
         F.when(F.col("_final").isNotNull(), F.col("_last_ts")).otherwise(F.col("updated_at")).alias("updated_at"),
         "user_id", F.coalesce(F.col("_final"), F.col("balance")).alias("balance"))
     new_accounts.write.mode("errorifexists").parquet(f"{out_dir}/accounts.parquet")
-    account_ids = spark.read.parquet(f"{out_dir}/accounts.parquet").select(
-        F.col("user_id").alias("_owner"), F.col("id").alias("account_id"))
-
-    names = countries.select(F.col("name").alias("_cname"), F.col("ordinal").alias("_cord"))
-    posted_new = (accepted.join(account_ids, accepted["user_id"] == account_ids["_owner"], "left")
-                  .join(F.broadcast(names), F.col("origin_country") == F.col("_cname"), "left")
-                  .select(F.col("transaction_id").alias("id"), F.col("ts").alias("created_at"),
-                          F.col("ts").alias("updated_at"), "user_id", "account_id", "amount",
-                          F.when(F.col("type") == "CREDIT", 0).otherwise(1).cast("smallint").alias("type"),
-                          F.col("_cord").cast("smallint").alias("origin_country")))
+    posted_new = posting.posted_transactions(accepted, spark.read.parquet(f"{out_dir}/accounts.parquet"), countries)
     posted_new.write.mode("errorifexists").parquet(f"{out_dir}/new_transactions")
     stored_new = spark.read.parquet(f"{out_dir}/new_transactions")
     if posted_table:
         stored_ids = spark.read.parquet(posted_table).select("id")
         stored_new.join(stored_ids, "id", "left_anti").select(stored_new.columns).write.mode("append").parquet(posted_table)
 
-    event_id = uuid_from("transaction-created", F.col("id"))
-    created = F.unix_millis("created_at")
-    payload = outbox.event_payload([("id", event_id), ("created_at", created),
-                                    ("transactionId", F.col("id")), ("accountId", F.col("account_id")),
-                                    ("userId", F.col("user_id"))], TRANSACTION_CREATED)
-    outbox.outbox_rows(stored_new, event_id, created, payload, TRANSACTION_TOPIC) \
-        .write.mode("errorifexists").parquet(f"{out_dir}/outbox")
+    posting.transaction_created_outbox(stored_new).write.mode("errorifexists").parquet(f"{out_dir}/outbox")
     ledger.receipts(rows).write.mode("errorifexists").parquet(f"{out_dir}/receipts")
     return rows.select("id", "user_id", "status", "balance_after", "transaction_id")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tillwatch.config import TRANSACTION_CREATED, TRANSACTION_TOPIC, USER_TOPIC
 from tillwatch.functions.ids import uuid_from
 from tillwatch.operators import events, outbox
-from tillwatch.session import new_run_dir, path_exists
+from tillwatch.session import finished_folders, new_run_dir
 from tillwatch.sources.tables import read_table
 
 
@@ -46,10 +46,11 @@ def relay(spark: SparkSession, box: DataFrame, feed_root: str, snapshot_path: st
     """
     batch_dir = f"{feed_root}/batch-{uuid.uuid4().hex}"
     to_send = outbox.records_to_send(box)
-    if path_exists(spark, feed_root):  # an earlier run may have sent records and stopped before the snapshot
-        to_send = to_send.join(spark.read.parquet(f"{feed_root}/batch-*").select("id"), "id", "left_anti").select(to_send.columns)
+    earlier = finished_folders(spark, f"{feed_root}/batch-*")
+    if earlier:  # an earlier run may have sent records and stopped before the snapshot
+        to_send = to_send.join(spark.read.schema(to_send.schema).parquet(*earlier).select("id"), "id", "left_anti").select(to_send.columns)
     to_send.write.mode("errorifexists").partitionBy("topic").parquet(batch_dir)
-    sent = spark.read.parquet(f"{feed_root}/batch-*")
+    sent = spark.read.schema(to_send.schema).parquet(*earlier, batch_dir)
     outbox.mark_published(box, sent).write.mode("errorifexists").parquet(snapshot_path)
     return sent.select("id", "created_at", "topic", "key", "value")
 

@@ -74,6 +74,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching a pattern whose write ended, told by the marker that Spark writes last."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    return [str(status.getPath().getParent()) for status in found or []]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per Spark context.
 
