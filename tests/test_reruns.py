@@ -25,6 +25,9 @@ def test_failed_write_of_a_batch_is_redone(spark, tmp_path):
     write_batch_once(spark, spark.range(1), root, 1)
     assert sorted(map(tuple, read_batches(spark, root, "id long").collect())) == [(0, 0), (0, 1), (1, 0), (2, 0), (3, 0)]
     assert read_batches(spark, root, "id long", 1).count() == 1
+    stream = spark.readStream.schema("id long").parquet(root).writeStream.trigger(availableNow=True).format("parquet")
+    stream.option("checkpointLocation", str(tmp_path / "checkpoint")).start(str(tmp_path / "seen")).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "seen")).count() == 5  # a stream over the folder meets nothing of the failed write
 
 
 @pytest.mark.parametrize("text, good", [
