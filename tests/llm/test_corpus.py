@@ -1,6 +1,7 @@
 """Corpus operators on small texts made up for the test: nulls, empty texts, ties, repeated rows, clashing columns, empty tables."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tillwatch.llm import (class_model, components, decontamination, exact_search, line_dedup, near_dedup, packing, quality,
                            quote_linking, substring_dedup, token_counts)
+from tillwatch.llm.text import hashed_words
 
 WORDS = [f"w{i}" for i in range(60)]
 LONG = " ".join(WORDS)
@@ -33,6 +35,16 @@ def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def test_a_long_text_is_hashed_in_bounded_memory():
+    text = b"Longword " * 5_500_000 + b"x" * 600_000
+    tracemalloc.start()
+    words, counts = hashed_words([text, b"longword"], lower=True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts.tolist() == [5_500_001, 1] and len(np.unique(words)) == 2 and words[0] == words[-1]
+    assert peak < 500_000_000
+
+
 def test_perfect_hash_numbers_keys_without_gaps():
     keys = np.random.default_rng(1).integers(0, 2 ** 63, 5000).astype(np.uint64)
     assert sorted(line_dedup.PerfectHash(np.unique(keys)).slots(np.unique(keys))) == list(range(len(np.unique(keys))))
