@@ -33,6 +33,8 @@ KINDS = UNSEEN + 1
 CONTEXT_WORDS = 20_000
 ROUNDS, REST_ROUNDS, BATCH = 8, 2, 2_000
 BLOCK_BYTES = 8_000_000
+#: Distinct words that a task counts before it sends them on.
+COUNTED = 1_000_000
 END = np.uint64(1)
 JOB = "class-model"
 
@@ -200,12 +202,19 @@ def train_classes(docs: DataFrame, text_col: str = "text", context_words: int =
     source = docs.select(F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Word counts of many texts at once, so that a word that they share is sent on once."""
+        words, n = np.empty(0, np.uint64), np.empty(0, np.int64)
         for frame in batches(frames, BATCH):
-            words, n = np.unique(tokens(frame["text"].tolist())[0], return_counts=True)
-            yield _dealt(words % np.uint64(parts), words=words, counts=n)
+            found, times = np.unique(tokens(frame["text"].tolist())[0], return_counts=True)
+            words, n = _summed(np.concatenate([words, found]), np.concatenate([n, times]))
+            if len(words) > COUNTED:
+                yield _dealt(words % np.uint64(parts), words=words, counts=n.astype(np.uint32))
+                words, n = words[:0], n[:0]
+        if len(words):
+            yield _dealt(words % np.uint64(parts), words=words, counts=n.astype(np.uint32))
 
     def total(frame: pd.DataFrame) -> pd.DataFrame:
-        words, n = _summed(_read(frame["words"], np.uint64), _read(frame["counts"], np.int64))
+        words, n = _summed(_read(frame["words"], np.uint64), _read(frame["counts"], np.uint32))
         return pd.DataFrame({"part": frame["part"].iloc[:1], "words": [words.tobytes()], "counts": [n.tobytes()], "total": n.sum(), "distinct": len(n)})
 
     counted = stored(source.mapInPandas(count, "part long, words binary, counts binary").groupBy("part").applyInPandas(
@@ -244,10 +253,11 @@ def train_classes(docs: DataFrame, text_col: str = "text", context_words: int =
     context_class = _exchange(pairs, size)
 
     def rest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """How often each word was seen after each history class, context words included."""
+        """How often each word was seen after each history class. Context words have a class already, so they are only counted."""
         for frame in batches(frames, BATCH):
             words, _ = tokens(frame["text"].tolist())
-            after = context_class[_histories(_rank(words, context), end)]
+            rank = _rank(words, context)
+            after = np.where(rank >= 0, 0, context_class[_histories(rank, end)])
             order = np.lexsort((after, words))
             words, after = words[order], after[order]
             cuts = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (after[1:] != after[:-1])])[:len(words)])
