@@ -98,8 +98,7 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its log10 probability under a class model and a single-word model of six sevenths of the corpus."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = _remainder("doc_id", 7) == 2
-    model = class_model.train_classes(docs.where(~held_out))
-    return class_model.score_texts(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+    model, scores = class_model.train_and_score(table(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.words.total).cast("long").alias("train_tokens"), "base_score", "score")

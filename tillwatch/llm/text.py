@@ -108,3 +108,11 @@ def batches(frames: Iterable, rows: int):
     for frame in frames:
         for start in range(0, len(frame), rows):
             yield frame.iloc[start:start + rows]
+
+
+def by_size(frame, column: str = "text", size: int = 1 << 22):
+    """Cut a frame into runs of rows whose texts have about ``size`` bytes together; a longer text may stand alone."""
+    run = np.cumsum([len(text) for text in frame[column]]) // size
+    cuts = np.flatnonzero(np.diff(run, prepend=-1))
+    for start, end in zip(cuts, [*cuts[1:], len(frame)]):
+        yield frame.iloc[start:end]
