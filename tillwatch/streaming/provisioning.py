@@ -1,11 +1,11 @@
 """Streaming account provisioning.
 
 Each micro-batch of the user feed is decoded and matched to users by exact
-email; users and accounts are re-read for every batch, and the accounts
-opened by earlier batches count as existing, so no user is ever given two
-accounts, also across a stop and restart. Each batch's opened accounts are
-written once per batch id (see ``write_batch_once``); the account id derives
-from the user id, so a re-run batch opens the same ids.
+email, and the accounts it opens join the stored accounts table (see ``Store``)
+before the next one starts. Users and accounts are read anew for every batch, so
+no user is given two accounts, whoever opened the first. A batch is one run of
+the store, named after the stream's checkpoint: if it is executed again after a
+stop, it adds nothing.
 """
 
 from __future__ import annotations
@@ -13,35 +13,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillwatch.operators import entities, events
-from tillwatch.sources.tables import read_table
-from tillwatch.streaming.sources import feed_stream, read_batches, write_batch_once
+from tillwatch.sources.store import Store
+from tillwatch.streaming.sources import feed_stream
 
+OPENED = "opened_accounts"
 OPENED_SCHEMA = "user_id string, account_id string, balance double, opened_at timestamp"
 
 
-def current_accounts(spark: SparkSession, data_dir: str, opened_root: str, before_batch: int) -> DataFrame:
-    """Stored accounts plus those opened by earlier micro-batches."""
-    base = read_table(spark, data_dir, "accounts").select("user_id")
-    opened = read_batches(spark, opened_root, OPENED_SCHEMA).where(F.col("batch_id") < before_batch)
-    return base.unionByName(opened.select("user_id"))
+def provision_batch(store: Store, batch: DataFrame, run: str) -> None:
+    """Open the accounts that a micro-batch calls for; without any, the store stays as it is."""
+    if store.includes(run):
+        return
+    opened = store.stage(entities.provision_accounts(events.decode_user_events(batch), store.read("app_users"), store.read("accounts")))
+    if not opened.rows.isEmpty():
+        store.commit(run, append={"accounts": entities.new_account_rows(opened.rows), OPENED: opened})
 
 
-def provision_batch(spark: SparkSession, batch: DataFrame, batch_id: int, data_dir: str,
-                    opened_root: str) -> None:
-    decoded = events.decode_user_events(batch)
-    users = read_table(spark, data_dir, "app_users")
-    accounts = current_accounts(spark, data_dir, opened_root, batch_id)
-    opened = entities.provision_accounts(decoded, users, accounts)
-    write_batch_once(spark, opened, opened_root, batch_id)
-
-
-def start_provisioning(spark: SparkSession, user_feed_path: str, data_dir: str, opened_root: str,
-                       checkpoint: str, max_files_per_trigger: int | None = None, trigger: dict | None = None):
-    source = feed_stream(spark, user_feed_path, max_files_per_trigger)
-    writer = (source.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: provision_batch(spark, df, bid, data_dir, opened_root)))
+def start_provisioning(store: Store, user_feed_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                       trigger: dict | None = None):
+    source = feed_stream(store.spark, user_feed_path, max_files_per_trigger)
+    writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: provision_batch(store, batch, f"{checkpoint} {batch_id}"))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def opened_accounts(spark: SparkSession, opened_root: str) -> DataFrame:
-    return read_batches(spark, opened_root, OPENED_SCHEMA).drop("batch_id")
+def opened_accounts(store: Store) -> DataFrame:
+    """All accounts that provisioning streams have opened in a store."""
+    return store.read(OPENED) if store.has(OPENED) else store.spark.createDataFrame([], OPENED_SCHEMA)
