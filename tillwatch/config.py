@@ -53,6 +53,11 @@ class RuleConfig:
     min_bucket_ms)`` milliseconds, each with ``size`` ms of overlap copied from
     the chunk before. Smaller buckets spread a hot key over more tasks at the
     price of more copied rows.
+
+    ``state_slots`` and ``state_bucket_ms`` size the state groups of the alert
+    stream: each time bucket holds that many groups, which share its keys. Take
+    at least as many slots as the cluster has cores; a stream that has started
+    must keep both.
     """
 
     high_value_threshold: float = 200_000.0
@@ -64,6 +69,8 @@ class RuleConfig:
     signup_window_ms: int = DAY_MS
     bucket_factor: int = 8
     min_bucket_ms: int = HOUR_MS
+    state_slots: int = 32
+    state_bucket_ms: int = DAY_MS
 
     def bucket_ms(self, size_ms: int) -> int:
         return max(size_ms * self.bucket_factor, self.min_bucket_ms, size_ms + 1)
