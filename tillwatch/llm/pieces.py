@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator, Sequence
 from functools import cache
 from heapq import heapify, heappop, heappush
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ BLANK = "▁"
 #: A word with the further blanks before it.
 WORDS = re.compile(f"{BLANK}({BLANK}*[^{BLANK}]*)")
 BATCH = 200
+#: An agenda entry is one number: the rank of a pair's score, then the place of its first symbol in this many bits.
+PLACE_BITS = 40
+FIRST_PLACE = (1 << PLACE_BITS) - 1
 #: Bound on the characters and ids of remembered words, counting 24 for each word's own cost.
 REMEMBERED = 25_000_000
 
@@ -49,7 +53,8 @@ class PieceCodec(dict):
         pieces = [library.id_to_piece(i) for i in range(size)]
         special = [library.is_byte(i) or library.is_control(i) or library.is_unknown(i) for i in range(size)]
         self.ids = {piece: i for i, piece in enumerate(pieces) if not special[i]}
-        self.scores = {piece: -library.get_score(i) for piece, i in self.ids.items()}
+        place = {score: at << PLACE_BITS for at, score in enumerate(sorted({library.get_score(i) for i in self.ids.values()}, reverse=True))}
+        self.ranks = {piece: place[library.get_score(i)] for piece, i in self.ids.items()}
         self.byte_ids = {int(piece[1:-1], 16): i for i, piece in enumerate(pieces) if library.is_byte(i)}
         if len(self.byte_ids) < 256 or any(library.is_unused(i) for i in range(size)) or library.normalize("a") != f"{BLANK}a":
             raise ValueError("the vocabulary needs a piece for every byte, no unused pieces and a blank before the first word")
@@ -78,25 +83,29 @@ class PieceCodec(dict):
 
     def merge(self, word: str) -> list[int]:
         """The ids of one word."""
-        scores = self.scores
+        ranks = self.ranks
         symbol = list(word)
         size = len(symbol)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        agenda = [(scores[pair], i, pair) for i, pair in enumerate(map(str.__add__, word, word[1:])) if pair in scores]
+        agenda = [ranks[pair] + i for i, pair in enumerate(map(str.__add__, word, word[1:])) if pair in ranks]
         heapify(agenda)
         while agenda:
-            _, i, piece = heappop(agenda)
+            entry = heappop(agenda)
+            i = entry & FIRST_PLACE
             j = after[i]
-            if not symbol[i] or j >= size or len(symbol[i]) + len(symbol[j]) != len(piece):
+            if not symbol[i] or j == size:
+                continue
+            piece = symbol[i] + symbol[j]
+            if ranks.get(piece) != entry - i:
                 continue  # one of the two has been merged since
             symbol[i], symbol[j] = piece, ""
             after[i] = k = after[j]
             if k < size:
                 before[k] = i
-                if (pair := piece + symbol[k]) in scores:
-                    heappush(agenda, (scores[pair], i, pair))
-            if (h := before[i]) >= 0 and (pair := symbol[h] + piece) in scores:
-                heappush(agenda, (scores[pair], h, pair))
+                if (pair := piece + symbol[k]) in ranks:
+                    heappush(agenda, ranks[pair] + i)
+            if (h := before[i]) >= 0 and (pair := symbol[h] + piece) in ranks:
+                heappush(agenda, ranks[pair] + h)
         found = []
         for piece in filter(None, symbol):
             known = self.ids.get(piece)
@@ -108,9 +117,10 @@ class PieceCodec(dict):
         rows = []
         for text in map(self.library.normalize, texts):
             rows.append(WORDS.findall(text) if BLANK * 2 in text else text.split(BLANK)[1:])
-        new = set().union(*rows)
-        if self.size > REMEMBERED or not new <= self.keys():
-            self.learn(new if self.size > REMEMBERED else new.difference(self), check)
+        words = set().union(*rows)
+        new = words if self.size > REMEMBERED else set(filterfalse(self.__contains__, words))
+        if new:
+            self.learn(new, check)
         return [np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32) for words in rows]
 
     def decode(self, ids: Sequence[int]) -> str:
