@@ -160,8 +160,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     rows = stored(source.mapInPandas(_signatures(words), "doc long, n_shingles long, set_a long, set_b long, "
                                      "bands array<long>, sketch binary"), "near-dedup")
     full = rows.where("n_shingles > 0 and doc is not null")
-    first = full.groupBy("set_a", "set_b").agg(F.min("doc").alias("first"))
-    copies = stored(full.select("doc", "set_a", "set_b").join(first, ["set_a", "set_b"]).select("doc", "first").distinct(), "near-dedup")
+    same = ["set_a", "set_b"]
+    first = stored(full.groupBy(same).agg(F.min("doc").alias("first"), F.count("*").alias("n")), "near-dedup")
+    # Texts copied so often that they would fill a quarter of an even partition; shares add up to 1, which bounds their number.
+    often = F.col("n") * 4 * shuffle_partitions(docs.sparkSession) >= full.count()
+    common = F.broadcast(first.where(often).drop("n"))
+    sets_of = full.select("doc", *same)
+    copies = stored(sets_of.join(common, same).union(
+        sets_of.join(common, same, "left_anti").join(first.where(~often).drop("n"), same)).select("doc", "first").distinct(), "near-dedup")
     texts = copies.select(F.col("first").alias("doc")).distinct()
 
     banded = full.select("doc", F.explode("bands").alias("band")).join(texts, "doc", "left_semi")
