@@ -75,3 +75,29 @@ def test_counting_reports_collect_no_ids_of_geographic_windows(spark, sf001):
     assert "geo_transaction_id" in plan_of(alerts.feed_alerts(spark, sf001))
     for report in (reports.alert_daily_summary, reports.user_risk_profile):
         assert "geo_transaction_id" not in plan_of(report(spark, sf001))
+
+
+@pytest.fixture
+def small_broadcasts(spark, tmp_path):
+    """Made-up feeds and stored tables of some 100 KB, in a session that broadcasts up to 10 KB."""
+    event = "to_json(named_struct('id', uuid(), 'transactionId', uuid(), 'userId', uuid(), 'created_at', id))"
+    feed = ["id AS offset", "0 AS partition", "'events' AS topic", "string(NULL) AS key", f"{event} AS value", "now() AS timestamp"]
+    tables = {
+        "transaction_feed": feed, "user_feed": feed, "countries": ["smallint(id) AS ordinal", "string(id) AS name"],
+        "posted_transactions": ["uuid() AS id", "now() AS created_at", "now() AS updated_at", "uuid() AS user_id", "uuid() AS account_id",
+                                "double(id) AS amount", "1S AS type", "1S AS origin_country"],
+        "outbox_events": ["uuid() AS id", "id AS created_at", "uuid() AS payload", "'user-events' AS topic", "string(NULL) AS key", "true AS published"]}
+    for table, columns in tables.items():
+        spark.range(3 if table == "countries" else 3000).coalesce(1).selectExpr(*columns).write.parquet(f"{tmp_path}/{table}.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    yield str(tmp_path)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("query,key", [
+    (alerts.enrich_transaction_events, "transaction_id"),
+])
+def test_decoded_feeds_are_not_taken_for_small_tables(spark, small_broadcasts, query, key):
+    plan = plan_of(query(spark, small_broadcasts))
+    assert re.search(rf"SortMergeJoin \[{key}", plan) and not re.search(rf"BroadcastHashJoin \[{key}", plan)
