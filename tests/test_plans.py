@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tillwatch.plans import alerts, ledger
+from tillwatch.plans import alerts, ledger, outbox
 
 
 def plan_of(df):
@@ -56,8 +56,6 @@ def test_rules_read_their_input_once(spark, sf001, query, table):
 
 
 def test_outbox_reconciliation_reads_the_outbox_once(spark, sf001):
-    from tillwatch.plans import outbox
-
     plan = plan_of(outbox.outbox_feed_reconciliation(spark, sf001)).split("== Initial Plan ==")[-1]
     assert len(scans(plan, "outbox_events")) == 1
 
@@ -98,6 +96,7 @@ def small_broadcasts(spark, tmp_path):
 @pytest.mark.parametrize("query,key", [
     (alerts.enrich_transaction_events, "transaction_id"),
     (alerts.event_user_mismatch, "transaction_id"),
+    (outbox.outbox_feed_reconciliation, "topic"),
 ])
 def test_decoded_feeds_are_not_taken_for_small_tables(spark, small_broadcasts, query, key):
     plan = plan_of(query(spark, small_broadcasts))
