@@ -97,6 +97,7 @@ def small_broadcasts(spark, tmp_path):
     (alerts.enrich_transaction_events, "transaction_id"),
     (alerts.event_user_mismatch, "transaction_id"),
     (outbox.outbox_feed_reconciliation, "topic"),
+    (alerts.debits_by_user, "transaction_id"),
 ])
 def test_decoded_feeds_are_not_taken_for_small_tables(spark, small_broadcasts, query, key):
     plan = plan_of(query(spark, small_broadcasts))
