@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tillwatch.plans import alerts, ledger, outbox
+from tillwatch.plans import alerts, ledger, outbox, reports
 
 
 def plan_of(df):
@@ -68,8 +68,6 @@ def test_admission_reads_the_users_once(spark, sf001):
 
 
 def test_counting_reports_collect_no_ids_of_geographic_windows(spark, sf001):
-    from tillwatch.plans import reports
-
     assert "geo_transaction_id" in plan_of(alerts.feed_alerts(spark, sf001))
     for report in (reports.alert_daily_summary, reports.user_risk_profile):
         assert "geo_transaction_id" not in plan_of(report(spark, sf001))
@@ -98,6 +96,7 @@ def small_broadcasts(spark, tmp_path):
     (alerts.event_user_mismatch, "transaction_id"),
     (outbox.outbox_feed_reconciliation, "topic"),
     (alerts.debits_by_user, "transaction_id"),
+    (reports.alert_evidence, "transaction_id"),
 ])
 def test_decoded_feeds_are_not_taken_for_small_tables(spark, small_broadcasts, query, key):
     plan = plan_of(query(spark, small_broadcasts))
