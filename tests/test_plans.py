@@ -101,3 +101,7 @@ def small_broadcasts(spark, tmp_path):
 def test_decoded_feeds_are_not_taken_for_small_tables(spark, small_broadcasts, query, key):
     plan = plan_of(query(spark, small_broadcasts))
     assert re.search(rf"SortMergeJoin \[{key}", plan) and not re.search(rf"BroadcastHashJoin \[{key}", plan)
+
+
+def test_citations_of_alerts_are_not_sorted(spark, small_broadcasts):
+    assert re.search(r"ShuffledHashJoin \[transaction_id\S*\], \[_tid\S*\], LeftOuter, BuildRight", plan_of(reports.alert_evidence(spark, small_broadcasts)))
